@@ -72,3 +72,9 @@ def number_rows(df: DataFrame, key: str, name: str = "position", start: int = 0,
     return tagged.join(F.broadcast(offsets), "_part").select(
         key, (F.col("_offset") + F.col("_idx") + F.lit(start)).cast("long").alias(name)
     )
+
+
+def materialize_to(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing a previous run's table) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -71,3 +71,10 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, rel)
         sc.addPyFile(zip_path)
         _shipped.add(key)
+
+
+def input_key(base: str) -> str:
+    """Short stable key of an input folder, so outputs of different inputs stay apart."""
+    import hashlib
+
+    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:12]
