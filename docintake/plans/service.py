@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docintake.functions.text import WS
 from docintake.operators import service as ops
-from docintake.session import work_path
+from docintake.session import input_key, work_path
 from docintake.sources.sinks import write_partitioned
 from docintake.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def apply_with_retry(spark: SparkSession, base: str) -> DataFrame:
     folder is the alert table, written in the same pass as the rest.
     """
     calls = ops.resolve_retries(read_table(spark, base, "api_attempts"))
-    out = work_path(spark, "service_calls")
+    out = f"{work_path(spark, 'service_calls')}/{input_key(base)}"
     write_partitioned(calls, out, "status")
     return spark.read.parquet(out).select(*CALL_COLUMNS)
 
@@ -38,6 +39,23 @@ def api_call_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     return calls.groupBy("status", "attempts_used").agg(F.count(F.lit(1)).alias("calls"))
 
 
+_JSON = "CASE WHEN json_valid(response) THEN response END"
+_PAGES_OK = f"""CASE WHEN ({_JSON}) IS NULL THEN false
+     WHEN json_type({_JSON}) <> 'OBJECT' THEN false
+     WHEN coalesce(json_type({_JSON}, '$.pages'), '') NOT IN ('BIGINT', 'UBIGINT') THEN false
+     ELSE TRY_CAST(json_extract({_JSON}, '$.pages') AS INTEGER) IS NOT NULL END"""
+
+PARSED_RESPONSES_SQL = f"""
+SELECT call_id, attempt, status, CASE WHEN status = 'ok' THEN pages END AS pages,
+       CASE WHEN status <> 'ok' THEN status END AS error_kind
+FROM (SELECT call_id, attempt,
+             CASE WHEN response IS NULL THEN 'error'
+                  WHEN trim(response, '{WS}') = '' THEN 'empty'
+                  WHEN {_PAGES_OK} THEN 'ok' ELSE 'error' END AS status,
+             CASE WHEN {_PAGES_OK} THEN TRY_CAST(json_extract({_JSON}, '$.pages') AS INTEGER) END AS pages
+      FROM api_attempts)
+"""
+
 CALL_OUTCOMES_SQL = """
 WITH won AS (
   SELECT call_id, min(attempt) AS attempt FROM api_attempts
