@@ -3,9 +3,7 @@
 Resizing is separable bicubic convolution (Keys kernel, a = -0.5).  When
 shrinking, the kernel is widened by the scale factor so that every source
 pixel contributes; taps falling outside the image are dropped and the
-remaining weights renormalised, so a flat image stays flat.  Weights are
-applied in 22-bit fixed point, horizontal pass first, as common imaging
-libraries do for 8-bit images.
+remaining weights renormalised, so a flat image stays flat.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from docintake.kernels import DecodeError
 BYTES_PER_PIXEL = {"L": 1, "RGB": 3, "RGBA": 4, "CMYK": 4, "YCbCr": 3, "I": 4, "F": 4}
 CONVERT_MODES = ("L", "RGB", "RGBA", "CMYK", "YCbCr", "I", "F")
 MODE_CHANNELS = {"L": 1, "RGB": 3, "RGBA": 4}
-_PRECISION = 22
 
 
 def from_bytes(width: int, height: int, mode: str, data: bytes) -> np.ndarray:
@@ -118,7 +115,7 @@ def _bicubic(x: np.ndarray) -> np.ndarray:
 
 
 def _coefficients(in_size: int, out_size: int):
-    """Tap start, tap count and fixed-point weights of each output sample."""
+    """Tap index and normalised weight of each output sample (zero weight for unused taps)."""
     scale = in_size / out_size
     filterscale = max(scale, 1.0)
     support = 2.0 * filterscale
@@ -131,24 +128,22 @@ def _coefficients(in_size: int, out_size: int):
     w = np.where(taps[None, :] < xmax[:, None], w, 0.0)
     total = w.sum(axis=1, keepdims=True)
     w = np.where(total != 0, w / np.where(total == 0, 1, total), 0.0)
-    fixed = np.where(w < 0, np.trunc(w * (1 << _PRECISION) - 0.5), np.trunc(w * (1 << _PRECISION) + 0.5))
     idx = np.minimum(xmin[:, None] + taps[None, :], in_size - 1)
-    return idx, fixed.astype(np.int64)
+    return idx, w
 
 
-def _pass0(src: np.ndarray, out_size: int, block: int = 128) -> np.ndarray:
-    """Resample ``src`` (N x M x C) along axis 0 to ``out_size`` rows.
+def _pass0(src: np.ndarray, out_size: int, block: int = 128, final: bool = False) -> np.ndarray:
+    """Resample ``src`` (N x M x C) along axis 0 to ``out_size`` rows, in float64.
 
     Output rows are taken in blocks; each block needs a narrow window of input
-    rows, so it is one small dense matrix product.  Weights are the 22-bit
-    fixed-point values divided by 2**22 and inputs are 8-bit integers, so the
-    float64 sums are exact and rounding reproduces the fixed-point result.
+    rows, so it is one small dense product (einsum: with a window this narrow,
+    threaded BLAS only adds overhead).  Only a ``final`` pass rounds and
+    clamps, block by block, so no full-size float copy of the output exists.
     """
     idx, wts = _coefficients(src.shape[0], out_size)
     n_in = src.shape[0]
     flat = src.reshape(n_in, -1)
-    out = np.empty((out_size, flat.shape[1]), np.uint8)
-    scale = float(1 << _PRECISION)
+    out = np.empty((out_size, flat.shape[1]), np.uint8 if final else np.float64)
     live = wts != 0
     for a in range(0, out_size, block):
         b = min(out_size, a + block)
@@ -157,26 +152,29 @@ def _pass0(src: np.ndarray, out_size: int, block: int = 128) -> np.ndarray:
         lo, hi = int(used.min()), int(used.max()) + 1
         mat = np.zeros((b - a, hi - lo), np.float64)
         rows = np.repeat(np.arange(b - a), sel_idx.shape[1])
-        cols = (sel_idx - lo).reshape(-1)
-        vals = np.where(sel_live, sel_w, 0).reshape(-1) / scale
         keep = sel_live.reshape(-1)
-        np.add.at(mat, (rows[keep], cols[keep]), vals[keep])
-        # einsum, not BLAS: with a window this narrow, threaded BLAS only adds overhead.
+        np.add.at(mat, (rows[keep], (sel_idx - lo).reshape(-1)[keep]), sel_w.reshape(-1)[keep])
         acc = np.einsum("ij,jk->ik", mat, flat[lo:hi].astype(np.float64), optimize=False)
-        out[a:b] = np.clip(np.floor(acc + 0.5), 0, 255)
+        out[a:b] = np.clip(np.floor(acc + 0.5), 0, 255) if final else acc
     return out.reshape((out_size,) + src.shape[1:])
 
 
 def resize(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Bicubic resize to width x height, each channel on its own."""
+    """Bicubic resize to width x height, each channel on its own.
+
+    The separable passes run in float64; samples are rounded and clamped to
+    0..255 once, at the end, so the result is the exact bicubic value.
+    """
     if width <= 0 or height <= 0:
         raise ValueError("target size must be positive")
     h, w, _c = pixels.shape
+    if width == w and height == h:
+        return np.ascontiguousarray(pixels)
     out = pixels
     if width != w:
-        out = _pass0(out.transpose(1, 0, 2), width).transpose(1, 0, 2)
+        out = _pass0(out.transpose(1, 0, 2), width, final=height == h).transpose(1, 0, 2)
     if height != h:
-        out = _pass0(np.ascontiguousarray(out), height)
+        out = _pass0(np.ascontiguousarray(out), height, final=True)
     return np.ascontiguousarray(out)
 
 
