@@ -126,7 +126,7 @@ def _chunk(ctype: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + ctype + body + struct.pack(">I", zlib.crc32(ctype + body) & 0xFFFFFFFF)
 
 
-def encode(pixels: np.ndarray, mode: str, level: int = 6) -> bytes:
+def encode(pixels: np.ndarray, mode: str, level: int = 3) -> bytes:
     """PNG file bytes of an H x W x C uint8 array (filter 0 on every row)."""
     if pixels.ndim == 2:
         pixels = pixels[:, :, None]

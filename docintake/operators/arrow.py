@@ -76,3 +76,19 @@ class LastValueCache:
             except Exception as exc:
                 self.slot[1] = ("error", exc)
         return self.slot[1]
+
+
+def memo(state: dict, file_key, key, compute: Callable):
+    """Result of ``compute`` for (file, parameters), kept while rows of that file keep coming.
+
+    Requests for one file arrive together, so repeated parameters (the same
+    file asked at the same zoom or width twice) are computed once per task.
+    """
+    slot = state.setdefault("_memo", {"file": None, "values": {}})
+    if slot["file"] != file_key:
+        slot["file"] = file_key
+        slot["values"] = {}
+    values = slot["values"]
+    if key not in values:
+        values[key] = compute()
+    return values[key]

@@ -78,3 +78,39 @@ def materialize_to(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (replacing a previous run's table) and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Requests of one file are spread over at most this many tasks.
+FILE_SALT = 16
+
+
+def parallelism(spark) -> int:
+    """Tasks to aim for in CPU-heavy steps: the cluster's cores, at least the shuffle width."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` across :func:`parallelism` tasks when it has fewer partitions.
+
+    Pixel and PDF steps cost CPU per row, not per byte, so a small input that
+    Spark would read as one split must still be spread over every core.  An
+    input that already has enough partitions is left as it is, so large scans
+    are not shuffled for nothing.
+    """
+    n = parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *[F.col(k) for k in keys])
+
+
+def spread_by_file(joined: DataFrame, file_key: str = "file_id", row_key: str = "request_id") -> DataFrame:
+    """Spread requests joined to their files over all tasks, keeping one file's rows together.
+
+    Rows are hash-partitioned by the file and a salt taken from the request
+    (at most :data:`FILE_SALT` values), so a file holding a third of all
+    requests still spreads over many tasks, and then sorted by file within
+    each task so that a file is decoded once per task for all its requests.
+    """
+    salt = F.pmod(F.xxhash64(F.col(row_key)), F.lit(FILE_SALT))
+    n = parallelism(joined.sparkSession)
+    return joined.repartition(n, F.col(file_key), salt).sortWithinPartitions(file_key)

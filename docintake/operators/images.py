@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from docintake.functions import formats, geometry as G
 from docintake.kernels import DecodeError, jpeg, png, raster
-from docintake.operators.arrow import LastValueCache, map_rows
+from docintake.operators.arrow import LastValueCache, map_rows, memo
+from docintake.operators.common import spread, spread_by_file
 from docintake.schemas import IMAGE
 
 ZOOM_SUFFIX = "_grigia_scalata.png"
@@ -114,7 +115,7 @@ def _k_upscale(row, state):
     out = {"request_id": row["request_id"], "zoom": z, "status": "error", "width": None, "height": None,
            "image": None}
     if z is not None and z > 0:
-        big = raster.resize(px, px.shape[1] * z, px.shape[0] * z)
+        big = memo(state, row["file_id"], ("up", z), lambda: raster.resize(px, px.shape[1] * z, px.shape[0] * z))
         out.update(status="ok", width=big.shape[1], height=big.shape[0], image=image_value(mode, big))
     return [out]
 
@@ -149,7 +150,8 @@ def _k_fit_width(row, state):
     mode, px = value
     rows = []
     for shrink in (False, True):
-        out = _fit(px, row["max_width"], shrink)
+        out = memo(state, row["file_id"], ("fit", row["max_width"], shrink),
+                   lambda: _fit(px, row["max_width"], shrink))
         r = {"request_id": row["request_id"], "shrink_only": shrink, "status": "error", "width": None,
              "height": None, "image": None}
         if out is not None:
@@ -164,9 +166,14 @@ def _k_fit_width_png(row, state):
          "name": row["name"], "png": None}
     if status == "ok":
         mode, px = value
-        out = _fit(px, row["max_width"], False)
-        if out is not None:
-            r.update(status="ok", width=out.shape[1], height=out.shape[0], png=png.encode(out, mode))
+
+        def encoded():
+            out = _fit(px, row["max_width"], False)
+            return None if out is None else (out.shape[1], out.shape[0], png.encode(out, mode))
+
+        done = memo(state, row["file_id"], ("fitpng", row["max_width"]), encoded)
+        if done is not None:
+            r.update(status="ok", width=done[0], height=done[1], png=done[2])
     return [r]
 
 
@@ -183,13 +190,18 @@ def _k_gray_zoom(row, state):
     if status != "ok" or z is None or z <= 0:
         return [r]
     _mode, px = value
-    if box is not None:
-        if r["crop_width"] <= 0 or r["crop_height"] <= 0:
-            return [r]
-        px = raster.crop(px, box["left"], box["top"], box["right"], box["bottom"])
-    grey = raster.grayscale(px)
-    big = raster.resize(grey, grey.shape[1] * z, grey.shape[0] * z)
-    r.update(status="ok", width=big.shape[1], height=big.shape[0], png=png.encode(big, "L"))
+    if box is not None and (r["crop_width"] <= 0 or r["crop_height"] <= 0):
+        return [r]
+    key = ("grey", z, None if box is None else tuple(box[k] for k in ("left", "top", "right", "bottom")))
+
+    def encoded():
+        src = px if box is None else raster.crop(px, box["left"], box["top"], box["right"], box["bottom"])
+        grey = raster.grayscale(src)
+        big = raster.resize(grey, grey.shape[1] * z, grey.shape[0] * z)
+        return big.shape[1], big.shape[0], png.encode(big, "L")
+
+    w, h, data = memo(state, row["file_id"], key, encoded)
+    r.update(status="ok", width=w, height=h, png=data)
     return [r]
 
 
@@ -209,19 +221,19 @@ def image_files(files: DataFrame) -> DataFrame:
 
 def decode(files: DataFrame) -> DataFrame:
     """file_id, status and the decoded raster of every PNG or JPEG file."""
-    return map_rows(image_files(files).select("file_id", "content"), _k_decode,
+    return map_rows(spread(image_files(files).select("file_id", "content"), "file_id"), _k_decode,
                     _schema(("file_id", L), ("status", S), ("image", IMAGE)))
 
 
 def info(files: DataFrame) -> DataFrame:
     """Format by signature and size from the header of every PNG or JPEG file."""
-    return map_rows(image_files(files).select("file_id", "content"), _k_info,
+    return map_rows(spread(image_files(files).select("file_id", "content"), "file_id"), _k_info,
                     _schema(("file_id", L), ("format", S), ("width", I), ("height", I), ("status", S)))
 
 
 def decoded_sizes(files: DataFrame) -> DataFrame:
     """Width and height of every file that decodes fully."""
-    return map_rows(image_files(files).select("file_id", "content"), partial(_k_transform, op="size"),
+    return map_rows(spread(image_files(files).select("file_id", "content"), "file_id"), partial(_k_transform, op="size"),
                     _schema(("file_id", L), ("width", I), ("height", I)))
 
 
@@ -231,30 +243,30 @@ def flag_oversize(files: DataFrame, limit: int = 2000) -> DataFrame:
 
 
 def grayscale(files: DataFrame) -> DataFrame:
-    return map_rows(image_files(files).select("file_id", "content"), partial(_k_transform, op="grey"),
+    return map_rows(spread(image_files(files).select("file_id", "content"), "file_id"), partial(_k_transform, op="grey"),
                     _schema(("file_id", L), ("width", I), ("height", I), ("image", IMAGE)))
 
 
 def swap_channels(files: DataFrame) -> DataFrame:
     """RGB <-> BGR of decodable colour PNGs."""
-    pngs = files.where(formats.is_png("content")).select("file_id", "content")
+    pngs = spread(files.where(formats.is_png("content")).select("file_id", "content"), "file_id")
     return map_rows(pngs, partial(_k_transform, op="swap"),
                     _schema(("file_id", L), ("width", I), ("height", I), ("image", IMAGE)))
 
 
 def convert_modes(files: DataFrame) -> DataFrame:
-    return map_rows(image_files(files).select("file_id", "content"), partial(_k_transform, op="modes"),
+    return map_rows(spread(image_files(files).select("file_id", "content"), "file_id"), partial(_k_transform, op="modes"),
                     _schema(("file_id", L), ("mode", S), ("bytes_per_pixel", I), ("image", IMAGE)))
 
 
 def to_png(files: DataFrame) -> DataFrame:
-    return map_rows(image_files(files).select("file_id", "content"), partial(_k_transform, op="png"),
+    return map_rows(spread(image_files(files).select("file_id", "content"), "file_id"), partial(_k_transform, op="png"),
                     _schema(("file_id", L), ("width", I), ("height", I), ("png", B)))
 
 
 def rgb_samples(files: DataFrame) -> DataFrame:
     """(file_id, width, height, data) of decoded images as RGB samples."""
-    return map_rows(image_files(files).select("file_id", "content"), partial(_k_transform, op="rgb"),
+    return map_rows(spread(image_files(files).select("file_id", "content"), "file_id"), partial(_k_transform, op="rgb"),
                     _schema(("file_id", L), ("width", I), ("height", I), ("data", B)))
 
 
@@ -280,7 +292,7 @@ def with_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     otherwise), and rows of one file come out together, so each task decodes
     a file once for all of its requests.
     """
-    return requests.join(files.select("file_id", "path", "content"), "file_id")
+    return spread_by_file(requests.join(files.select("file_id", "path", "content"), "file_id"))
 
 
 def crop(requests: DataFrame, files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from docintake.kernels import DecodeError, png, raster
 from docintake.kernels import pdf as K
 from docintake.operators.arrow import map_rows
-from docintake.operators.common import broadcast_if_small, materialize_to, number_rows
+from docintake.operators.common import broadcast_if_small, materialize_to, number_rows, spread
 from docintake.operators.images import decode_bytes
 from docintake.operators.pdf import open_document, page_at_dpi
 from docintake.sources.files import scan_files_recursive
@@ -75,7 +75,7 @@ def _k_intake(row, state, dpi: int, limit: int):
 
 def render_numbered(numbered_files: DataFrame, dpi: int = 300, limit: int = 2000) -> DataFrame:
     """Rows (path, doc_no, content) to one named PNG row per PDF page or image file."""
-    return map_rows(numbered_files.select("path", "doc_no", "content"),
+    return map_rows(spread(numbered_files.select("path", "doc_no", "content"), "path"),
                     partial(_k_intake, dpi=dpi, limit=limit), RESULT)
 
 

@@ -22,6 +22,7 @@ from docintake.functions import text as TX
 from docintake.kernels import DecodeError, Unsupported, png, raster
 from docintake.kernels import pdf as K
 from docintake.operators.arrow import LastValueCache, map_rows
+from docintake.operators.common import spread, spread_by_file
 from docintake.schemas import IMAGE
 
 DEFAULT_DPI = 300
@@ -257,7 +258,7 @@ def pdf_files(files: DataFrame) -> DataFrame:
 
 def documents(files: DataFrame, text: bool = True, sorted_text: bool = False) -> DataFrame:
     """One row per PDF file: status, page count, metadata and its pages (size, text)."""
-    src = pdf_files(files).select("file_id", "path", "content")
+    src = spread(pdf_files(files).select("file_id", "path", "content"), "file_id")
     return map_rows(src, partial(_k_document, text=text, sorted_text=sorted_text), DOCUMENT)
 
 
@@ -305,7 +306,7 @@ def select_pages(requests: DataFrame, docs: DataFrame) -> DataFrame:
 def with_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Requests joined to the bytes, name and stem of their files."""
     f = files.select("file_id", "path", "content", paths.stem("path").alias("stem"), "declared_dpi")
-    return requests.join(f, "file_id")
+    return spread_by_file(requests.join(f, "file_id"))
 
 
 def render_zoom(requests: DataFrame, files: DataFrame, as_png: bool = False) -> DataFrame:
@@ -330,7 +331,7 @@ def render_dpi(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 def ocr_queue(files: DataFrame, dpi: int = DEFAULT_DPI) -> DataFrame:
     """Pages with blank native text rendered at ``dpi`` in grey, as named PNGs."""
-    src = pdf_files(files).select("file_id", "content", paths.stem("path").alias("stem"))
+    src = spread(pdf_files(files).select("file_id", "content", paths.stem("path").alias("stem")), "file_id")
     return map_rows(src, partial(_k_ocr_queue, dpi=dpi),
                     _schema(("file_id", L), ("page_index", I), ("status", S), ("width", I), ("height", I),
                             ("name", S), ("png", B)))

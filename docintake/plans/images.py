@@ -21,17 +21,18 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "render_requests")
 
 
-def store_named_pngs(df: DataFrame, job: str, base: str, key: str = "request_id") -> DataFrame:
+def store_named_pngs(df: DataFrame, job: str, base: str, keys: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Store a job's result once, write its ``ok`` PNGs as files, return the stored result.
 
-    Names repeat across requests (one file asked for twice), so each request's
-    files go to a folder named after its key.
+    Names repeat across requests (one file asked for twice) and across the
+    pages of one request, so files go to folders named after ``keys``.
     """
     spark = df.sparkSession
     out = f"{work_path(spark, job)}/{input_key(base)}"
     stored = materialize_to(df, f"{out}/table")
     files = stored.where(F.col("png").isNotNull()).select(
-        F.concat(F.col(key).cast("string"), F.lit("/"), F.col("name")).alias("name"), F.col("png").alias("data"))
+        F.concat_ws("/", *[F.col(k).cast("string") for k in keys], F.col("name")).alias("name"),
+        F.col("png").alias("data"))
     write_files(files, f"{out}/files")
     return stored
 

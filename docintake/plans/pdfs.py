@@ -91,7 +91,7 @@ def pdf_render_dpi(spark: SparkSession, base: str) -> DataFrame:
 def region_zoom_series(spark: SparkSession, base: str) -> DataFrame:
     """A region of each requested page at each zoom, written as named PNG files."""
     result = ops.render_zoom(_requests(spark, base), _files(spark, base), as_png=True)
-    return store_named_pngs(result, "region_zoom_series", base).select(
+    return store_named_pngs(result, "region_zoom_series", base, ("request_id", "page_index")).select(
         "request_id", "page_index", "zoom", "dpi", "status", "width", "height", "name", "png")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from docintake.functions import paths
 from docintake.functions.text import strip_ws
 from docintake.operators.arrow import map_rows
+from docintake.operators.common import spread
 
 DOCUMENT_PATTERN = "*.{pdf,jpg,jpeg,png}"
 DOCUMENT_SUFFIXES = (".pdf", ".jpg", ".jpeg", ".png")
@@ -104,7 +105,7 @@ def text_lines(files: DataFrame, suffix: str = ".txt") -> DataFrame:
     small per-file helper); splitting at LF, CR and CRLF, numbering and
     stripping are Catalyst expressions.  A final line ending adds no line.
     """
-    txt = files.where(F.endswith(F.col("path"), F.lit(suffix))).select("file_id", "content")
+    txt = spread(files.where(F.endswith(F.col("path"), F.lit(suffix))).select("file_id", "content"), "file_id")
     decoded = map_rows(txt, _k_utf8, T.StructType([T.StructField("file_id", T.LongType()),
                                                     T.StructField("text", T.StringType())]))
     body = F.regexp_replace(F.col("text"), r"(\r\n|\r|\n)\z", "")
