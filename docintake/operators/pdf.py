@@ -211,6 +211,28 @@ def _k_ocr_queue(row, state, dpi: int):
     return out
 
 
+def _k_cleanup(row, state, dpi: int):
+    from docintake.kernels import cleanup
+
+    fid = row["file_id"]
+    status, doc = open_document(state, fid, row["content"])
+    if status != "ok":
+        return []
+    out = []
+    for idx in range(len(doc.pages)):
+        st, px = page_at_dpi(state, fid, doc, idx, dpi)
+        if st == "unsupported":
+            continue
+        r = {"file_id": fid, "page_index": idx, "status": st, "threshold": None, "skew_degrees": None,
+             "width": None, "height": None, "name": f"{row['stem']}_pag{idx + 1}_pulita.png", "png": None}
+        if st == "ok":
+            page, t, angle = cleanup.clean(raster.luma(px))
+            r.update(threshold=t, skew_degrees=angle, width=page.shape[1], height=page.shape[0],
+                     png=png.encode(page[:, :, None], "L"))
+        out.append(r)
+    return out
+
+
 STAGES = ("rotated", "cropped", "zoom_2", "zoom_4")
 
 
@@ -337,6 +359,14 @@ def ocr_queue(files: DataFrame, dpi: int = DEFAULT_DPI) -> DataFrame:
                             ("name", S), ("png", B)))
 
 
+def scan_cleanup(files: DataFrame, dpi: int = DEFAULT_DPI) -> DataFrame:
+    """Scanned pages (one full-page image) at ``dpi``: binarised, denoised and deskewed for OCR."""
+    src = spread(pdf_files(files).select("file_id", "content", paths.stem("path").alias("stem")), "file_id")
+    return map_rows(src, partial(_k_cleanup, dpi=dpi),
+                    _schema(("file_id", L), ("page_index", I), ("status", S), ("threshold", I),
+                            ("skew_degrees", D), ("width", I), ("height", I), ("name", S), ("png", B)))
+
+
 def multi_dpi_region(requests: DataFrame, files: DataFrame) -> DataFrame:
     """First page at the scan's own DPI, rotated, region cut and grey-enlarged: four stages per request."""
     r = requests.where(F.col("region").isNotNull()).select("request_id", "file_id", "region", "base_dpi")

@@ -105,3 +105,8 @@ def multi_dpi_region(spark: SparkSession, base: str) -> DataFrame:
     result = ops.multi_dpi_region(_requests(spark, base), _files(spark, base))
     return store_named_pngs(result, "multi_dpi_region", base).select(
         "request_id", "stage", "dpi", "status", "width", "height", "name", "png")
+
+
+def scan_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """Every scanned PDF page at 300 DPI, binarised, denoised and deskewed, ready for OCR."""
+    return ops.scan_cleanup(_files(spark, base))
