@@ -100,6 +100,49 @@ def safe_apply(df: DataFrame, step: Callable, input_col: str, keys: list[str],
     return df.select(*keys, input_col).mapInArrow(run, schema)
 
 
+def _run_retry(batches, fn, input_col, keys, attempts, out_type):
+    for batch in batches:
+        statuses, used, results = [], [], []
+        for v in batch.column(input_col).to_pylist():
+            result, n = None, 0
+            for n in range(1, attempts + 1):
+                try:
+                    result = fn(v)
+                except Exception:  # a raising call is a failed attempt, like a falsy result
+                    result = None
+                if result:
+                    break
+            ok = bool(result)
+            statuses.append("ok" if ok else "retries_exhausted")
+            used.append(n if ok else attempts)
+            results.append(result if ok else None)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(k) for k in keys), pa.array(statuses, pa.string()), pa.array(used, pa.int32()),
+             pa.array(results, out_type)],
+            names=[*keys, "status", "attempts_used", "result"])
+
+
+def call_with_retry(df: DataFrame, fn: Callable, input_col: str, keys: list[str],
+                    attempts: int = MAX_ATTEMPTS, result_type: T.DataType = T.StringType()) -> DataFrame:
+    """Call ``fn`` on each row's ``input_col`` up to ``attempts`` times, stopping at the first truthy result.
+
+    A call that raises counts as a failed attempt; there is no delay between
+    attempts.  Rows whose attempts all fail get ``retries_exhausted`` (the alert),
+    ``attempts_used`` = ``attempts`` and a NULL result.  Spark may rerun a task,
+    so ``fn`` must be safe to call again.
+    """
+    ship_package(df.sparkSession)
+    schema = T.StructType([*(df.schema[k] for k in keys), T.StructField("status", T.StringType()),
+                           T.StructField("attempts_used", T.IntegerType()), T.StructField("result", result_type)])
+    arrow_type = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64(), T.StringType(): pa.string(),
+                  T.DoubleType(): pa.float64()}[result_type]
+
+    def run(batches):
+        return _run_retry(batches, fn, input_col, keys, attempts, arrow_type)
+
+    return df.select(*keys, input_col).mapInArrow(run, schema)
+
+
 def usable(response, failure):
     """An attempt succeeded: it raised nothing and returned a non-empty string."""
     return failure.isNull() & response.isNotNull() & (response != F.lit(""))

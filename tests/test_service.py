@@ -57,3 +57,31 @@ def test_parse_step(spark, response, expected):
 ])
 def test_jobs_match_sql(spark, base, job, sql):
     assert_matches_sql(job(spark, base), base, sql)
+
+
+
+def test_call_with_retry(spark, tmp_path):
+    import os
+
+    def flaky(succeed_at: dict):
+        """A made-up service: fails (raises or returns nothing) until the given attempt."""
+
+        def call(key):
+            path = os.path.join(str(tmp_path), key)
+            n = int(open(path).read()) + 1 if os.path.exists(path) else 1
+            with open(path, "w") as fh:
+                fh.write(str(n))
+            target = succeed_at.get(key)
+            if target is None or n < target:
+                if n % 2:
+                    raise ConnectionError("service unavailable")
+                return ""
+            return f"result-{key}"
+
+        return call
+
+    fn = flaky({"a": 1, "b": 3, "c": 4})
+    df = spark.createDataFrame([(i, k) for i, k in enumerate("abcd")], "id long, key string").coalesce(1)
+    got = {r.id: (r.status, r.attempts_used, r.result) for r in ops.call_with_retry(df, fn, "key", ["id"]).collect()}
+    assert got == {0: ("ok", 1, "result-a"), 1: ("ok", 3, "result-b"),
+                   2: ("retries_exhausted", 3, None), 3: ("retries_exhausted", 3, None)}
