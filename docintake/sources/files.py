@@ -27,7 +27,7 @@ _EPOCH = datetime(1970, 1, 1)
 
 
 def _k_mtime(row, state):
-    """Modification time at the file system's full resolution for local paths."""
+    """The row with its modification time at the file system's full resolution (local paths)."""
     p = row["path"]
     local = p[5:] if p.startswith("file:") else (p if p.startswith("/") else None)
     t = row["modification_time"]
@@ -37,7 +37,9 @@ def _k_mtime(row, state):
             t = _EPOCH + timedelta(microseconds=ns // 1000)
         except OSError:
             pass
-    return [{"path": p, "modification_time": t}]
+    out = dict(row)
+    out["modification_time"] = t
+    return [out]
 
 
 def _listing(spark: SparkSession, folder: str, pattern: str | None, recursive: bool, content: bool) -> DataFrame:
@@ -57,11 +59,11 @@ def _listing(spark: SparkSession, folder: str, pattern: str | None, recursive: b
 
 
 def exact_mtimes(listing: DataFrame) -> DataFrame:
-    """Replace listed modification times (milliseconds) by the file system's microseconds."""
-    refined = map_rows(listing.select("path", "modification_time"), _k_mtime,
-                       T.StructType([T.StructField("path", T.StringType()),
-                                     T.StructField("modification_time", T.TimestampNTZType())]))
-    return listing.drop("modification_time").join(refined, "path")
+    """Replace listed modification times (milliseconds) by the file system's microseconds.
+
+    A pass-through on each listing partition, so no join and no shuffle.
+    """
+    return map_rows(listing, _k_mtime, listing.schema)
 
 
 def scan_files(spark: SparkSession, root: str, folder: str, pattern: str, content: bool = True) -> DataFrame:
