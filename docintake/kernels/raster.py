@@ -132,33 +132,45 @@ def _coefficients(in_size: int, out_size: int):
     return idx, w
 
 
-def _pass0(src: np.ndarray, out_size: int, block: int = 128, final: bool = False) -> np.ndarray:
+def _taps(in_size: int, out_size: int):
+    """:func:`_coefficients` cut to the taps that carry weight somewhere, weights in float32."""
+    idx, w = _coefficients(in_size, out_size)
+    live = np.nonzero((w != 0).any(axis=0))[0]
+    k = int(live[-1]) + 1 if live.size else 1
+    return idx[:, :k], w[:, :k].astype(np.float32)
+
+
+def _pass0(src: np.ndarray, out_size: int, final: bool = False, block_bytes: int = 1 << 20) -> np.ndarray:
     """Resample ``src`` (N x M x C) along axis 0 to ``out_size`` rows, in float32.
 
     float32 keeps each sample within a few ten-thousandths of the exact value,
     far inside the rounding of the final 8-bit result, at half the cost.
 
-    Output rows are taken in blocks; each block needs a narrow window of input
-    rows, so it is one small dense product (einsum: with a window this narrow,
-    threaded BLAS only adds overhead).  Only a ``final`` pass rounds and
-    clamps, block by block, so no full-size float copy of the output exists.
+    Each output row is the weighted sum of a few input rows (4 when
+    enlarging, about 4 x the scale when shrinking), so the pass is one
+    gather, multiply and add per tap over a block of output rows small enough
+    to stay in cache.  Only a ``final`` pass rounds and clamps, block by block,
+    so no full-size float copy of the output exists.
     """
-    idx, wts = _coefficients(src.shape[0], out_size)
-    n_in = src.shape[0]
-    flat = src.reshape(n_in, -1)
-    out = np.empty((out_size, flat.shape[1]), np.uint8 if final else np.float32)
-    live = wts != 0
-    for a in range(0, out_size, block):
-        b = min(out_size, a + block)
-        sel_idx, sel_w, sel_live = idx[a:b], wts[a:b], live[a:b]
-        used = sel_idx[sel_live] if sel_live.any() else np.array([0])
-        lo, hi = int(used.min()), int(used.max()) + 1
-        mat = np.zeros((b - a, hi - lo), np.float32)
-        rows = np.repeat(np.arange(b - a), sel_idx.shape[1])
-        keep = sel_live.reshape(-1)
-        np.add.at(mat, (rows[keep], (sel_idx - lo).reshape(-1)[keep]), sel_w.reshape(-1)[keep])
-        acc = np.einsum("ij,jk->ik", mat, flat[lo:hi].astype(np.float32), optimize=False)
-        out[a:b] = np.clip(np.floor(acc + np.float32(0.5)), 0, 255) if final else acc
+    idx, wts = _taps(src.shape[0], out_size)
+    flat = src.reshape(src.shape[0], -1)
+    m = flat.shape[1]
+    out = np.empty((out_size, m), np.uint8 if final else np.float32)
+    step = max(1, block_bytes // (4 * max(m, 1)))
+    acc = np.empty((step, m), np.float32)
+    tmp = np.empty((step, m), np.float32)
+    for a in range(0, out_size, step):
+        b = min(out_size, a + step)
+        s_acc, s_tmp = acc[: b - a], tmp[: b - a]
+        np.multiply(flat[idx[a:b, 0]], wts[a:b, 0, None], out=s_acc, casting="unsafe")
+        for t in range(1, idx.shape[1]):
+            np.multiply(flat[idx[a:b, t]], wts[a:b, t, None], out=s_tmp, casting="unsafe")
+            s_acc += s_tmp
+        if final:
+            s_acc += np.float32(0.5)
+            np.floor(s_acc, out=s_acc)
+            np.clip(s_acc, 0, 255, out=s_acc)
+        out[a:b] = s_acc
     return out.reshape((out_size,) + src.shape[1:])
 
 
@@ -175,7 +187,7 @@ def resize(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
         return np.ascontiguousarray(pixels)
     out = pixels
     if width != w:
-        out = _pass0(out.transpose(1, 0, 2), width, final=height == h).transpose(1, 0, 2)
+        out = _pass0(np.ascontiguousarray(out.transpose(1, 0, 2)), width, final=height == h).transpose(1, 0, 2)
     if height != h:
         out = _pass0(np.ascontiguousarray(out), height, final=True)
     return np.ascontiguousarray(out)

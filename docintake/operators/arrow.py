@@ -78,15 +78,17 @@ class LastValueCache:
         return self.slot[1]
 
 
-def memo(state: dict, file_key, key, compute: Callable):
-    """Result of ``compute`` for (file, parameters), kept while rows of that file keep coming.
+def memo(state: dict, group, key, compute: Callable):
+    """Result of ``compute`` for ``key`` within ``group``, kept while rows of that group keep coming.
 
-    Requests for one file arrive together, so repeated parameters (the same
-    file asked at the same zoom or width twice) are computed once per task.
+    Rows arrive sorted by file and work (see ``join_files_spread``), so a
+    ``group`` of (file, work) sees all of its rows in a row: repeated requests
+    for the same result are computed once per task, and only the current
+    group's results are held in memory.
     """
-    slot = state.setdefault("_memo", {"file": None, "values": {}})
-    if slot["file"] != file_key:
-        slot["file"] = file_key
+    slot = state.setdefault("_memo", {"group": None, "values": {}})
+    if slot["group"] != group:
+        slot["group"] = group
         slot["values"] = {}
     values = slot["values"]
     if key not in values:

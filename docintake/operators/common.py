@@ -80,13 +80,18 @@ def materialize_to(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Requests of one file are spread over at most this many tasks.
+# Work units of one file are spread over at most this many tasks.
 FILE_SALT = 16
 
+# CPU-heavy steps get this many tasks per core, so one slow task (a large
+# image, a long PDF) does not leave the other cores idle at the end of a stage.
+TASKS_PER_CORE = 3
+
 
 def parallelism(spark) -> int:
-    """Tasks to aim for in CPU-heavy steps: the cluster's cores, at least the shuffle width."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Tasks to aim for in CPU-heavy steps: a few per core of the cluster, at least the shuffle width."""
+    return max(spark.sparkContext.defaultParallelism * TASKS_PER_CORE,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -103,14 +108,31 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *[F.col(k) for k in keys])
 
 
-def spread_by_file(joined: DataFrame, file_key: str = "file_id", row_key: str = "request_id") -> DataFrame:
-    """Spread requests joined to their files over all tasks, keeping one file's rows together.
+# Bucket lists (file, salt) up to this many rows are broadcast when files are matched to them.
+BUCKETS_BROADCAST_ROWS = 2_000_000
+
+
+def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "file_id",
+                      work: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Requests joined to their files' bodies, spread over all tasks, bodies moved per bucket.
 
-    Rows are hash-partitioned by the file and a salt taken from the request
-    (at most :data:`FILE_SALT` values), so a file holding a third of all
-    requests still spreads over many tasks, and then sorted by file within
-    each task so that a file is decoded once per task for all its requests.
+    A plain join followed by a repartition by file would copy a file's body
+    into every request row and shuffle each copy, so a file holding a third of
+    all requests would be shuffled that many times.  Instead each request gets
+    a bucket, (file, salt of ``work``); the distinct buckets (ids only) pick
+    the file bodies, each body copied once per bucket it serves (at most
+    :data:`FILE_SALT`); requests and bodies are hash-partitioned alike on the
+    bucket, so the join needs no further exchange; and rows are sorted by file
+    and work so that a task decodes each file once and computes each distinct
+    result once.  Rows asking the same thing of the same file share a bucket.
     """
-    salt = F.pmod(F.xxhash64(F.col(row_key)), F.lit(FILE_SALT))
-    n = parallelism(joined.sparkSession)
-    return joined.repartition(n, F.col(file_key), salt).sortWithinPartitions(file_key)
+    spark = requests.sparkSession
+    n = parallelism(spark)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in work]), F.lit(FILE_SALT)).alias("_salt")
+    req = requests.select("*", salt)
+    buckets = req.select(file_key, "_salt").distinct()
+    bodies = files.join(broadcast_if_small(buckets, BUCKETS_BROADCAST_ROWS), file_key)
+    left = req.repartition(n, F.col(file_key), F.col("_salt"))
+    right = bodies.repartition(n, F.col(file_key), F.col("_salt"))
+    return (left.join(right, [file_key, "_salt"]).drop("_salt")
+            .sortWithinPartitions(file_key, *work))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from docintake.functions import formats, geometry as G
 from docintake.kernels import DecodeError, jpeg, png, raster
 from docintake.operators.arrow import LastValueCache, map_rows, memo
-from docintake.operators.common import spread, spread_by_file
+from docintake.operators.common import join_files_spread, spread
 from docintake.schemas import IMAGE
 
 ZOOM_SUFFIX = "_grigia_scalata.png"
@@ -115,7 +115,7 @@ def _k_upscale(row, state):
     out = {"request_id": row["request_id"], "zoom": z, "status": "error", "width": None, "height": None,
            "image": None}
     if z is not None and z > 0:
-        big = memo(state, row["file_id"], ("up", z), lambda: raster.resize(px, px.shape[1] * z, px.shape[0] * z))
+        big = memo(state, (row["file_id"], z), "up", lambda: raster.resize(px, px.shape[1] * z, px.shape[0] * z))
         out.update(status="ok", width=big.shape[1], height=big.shape[0], image=image_value(mode, big))
     return [out]
 
@@ -150,7 +150,7 @@ def _k_fit_width(row, state):
     mode, px = value
     rows = []
     for shrink in (False, True):
-        out = memo(state, row["file_id"], ("fit", row["max_width"], shrink),
+        out = memo(state, (row["file_id"], row["max_width"]), ("fit", shrink),
                    lambda: _fit(px, row["max_width"], shrink))
         r = {"request_id": row["request_id"], "shrink_only": shrink, "status": "error", "width": None,
              "height": None, "image": None}
@@ -171,7 +171,7 @@ def _k_fit_width_png(row, state):
             out = _fit(px, row["max_width"], False)
             return None if out is None else (out.shape[1], out.shape[0], png.encode(out, mode))
 
-        done = memo(state, row["file_id"], ("fitpng", row["max_width"]), encoded)
+        done = memo(state, (row["file_id"], row["max_width"]), "fitpng", encoded)
         if done is not None:
             r.update(status="ok", width=done[0], height=done[1], png=done[2])
     return [r]
@@ -200,7 +200,7 @@ def _k_gray_zoom(row, state):
         big = raster.resize(grey, grey.shape[1] * z, grey.shape[0] * z)
         return big.shape[1], big.shape[0], png.encode(big, "L")
 
-    w, h, data = memo(state, row["file_id"], key, encoded)
+    w, h, data = memo(state, (row["file_id"],) + key, "grey", encoded)
     r.update(status="ok", width=w, height=h, png=data)
     return [r]
 
@@ -284,15 +284,15 @@ def from_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-def with_files(requests: DataFrame, files: DataFrame) -> DataFrame:
+def with_files(requests: DataFrame, files: DataFrame, work: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Requests joined to the bytes of their files on file_id.
 
-    File bodies are the largest data here; Catalyst and AQE pick the join
-    (broadcasting the request side when it is small, splitting skewed file ids
-    otherwise), and rows of one file come out together, so each task decodes
-    a file once for all of its requests.
+    File bodies are the largest data here, so they move once per (file,
+    salt of ``work``) bucket, never once per request; ``work`` names the
+    columns that decide the result, so each task decodes a file once and
+    computes each distinct result once (see ``join_files_spread``).
     """
-    return spread_by_file(requests.join(files.select("file_id", "path", "content"), "file_id"))
+    return join_files_spread(requests, files.select("file_id", "path", "content"), work=work)
 
 
 def crop(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -305,7 +305,7 @@ def crop(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 def upscale(requests: DataFrame, files: DataFrame) -> DataFrame:
     r = requests.select("request_id", "file_id", F.explode(F.array_distinct("zooms")).alias("zoom"))
-    joined = with_files(r, image_files(files)).select("request_id", "file_id", "content", "zoom")
+    joined = with_files(r, image_files(files), work=("zoom",)).select("request_id", "file_id", "content", "zoom")
     return map_rows(joined, _k_upscale, _schema(("request_id", L), ("zoom", I), ("status", S), ("width", I),
                                                 ("height", I), ("image", IMAGE)))
 
@@ -320,7 +320,8 @@ def rotate(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 def fit_width(requests: DataFrame, files: DataFrame) -> DataFrame:
     r = requests.select("request_id", "file_id", "max_width")
-    joined = with_files(r, image_files(files)).select("request_id", "file_id", "content", "max_width")
+    joined = with_files(r, image_files(files), work=("max_width",)).select(
+        "request_id", "file_id", "content", "max_width")
     return map_rows(joined, _k_fit_width, _schema(("request_id", L), ("shrink_only", BOOL), ("status", S),
                                                   ("width", I), ("height", I), ("image", IMAGE)))
 
@@ -329,7 +330,7 @@ def fit_width_png(requests: DataFrame, files: DataFrame, suffix: str = "_ottimiz
     """Resize to each request's width, proportional truncated height, as named PNGs."""
     from docintake.functions import paths
     r = requests.select("request_id", "file_id", "max_width")
-    joined = with_files(r, image_files(files)).select(
+    joined = with_files(r, image_files(files), work=("max_width",)).select(
         "request_id", "file_id", "content", "max_width",
         F.concat(paths.stem("path"), F.lit(suffix)).alias("name"))
     return map_rows(joined, _k_fit_width_png, _schema(("request_id", L), ("status", S), ("width", I),
@@ -352,7 +353,7 @@ def gray_zoom(requests: DataFrame, files: DataFrame, zooms: list[int] | None = N
     else:
         r = r.withColumn("zoom", F.explode(F.array(*[F.lit(z) for z in zooms])))
     cols = ["request_id", "file_id", "zoom"] + (["box"] if with_box else [])
-    joined = with_files(r.select(*cols), image_files(files)).select(
+    joined = with_files(r.select(*cols), image_files(files), work=tuple(cols[2:])).select(
         *cols, "content",
         F.concat(paths.stem("path"), F.lit("_zoom_"), F.col("zoom").cast("string"), F.lit(ZOOM_SUFFIX)).alias("name"))
     fields = [("request_id", L), ("zoom", I), ("status", S)]

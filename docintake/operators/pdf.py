@@ -22,7 +22,7 @@ from docintake.functions import text as TX
 from docintake.kernels import DecodeError, Unsupported, png, raster
 from docintake.kernels import pdf as K
 from docintake.operators.arrow import LastValueCache, map_rows
-from docintake.operators.common import spread, spread_by_file
+from docintake.operators.common import join_files_spread, spread
 from docintake.schemas import IMAGE
 
 DEFAULT_DPI = 300
@@ -328,7 +328,7 @@ def select_pages(requests: DataFrame, docs: DataFrame) -> DataFrame:
 def with_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Requests joined to the bytes, name and stem of their files."""
     f = files.select("file_id", "path", "content", paths.stem("path").alias("stem"), "declared_dpi")
-    return spread_by_file(requests.join(f, "file_id"))
+    return join_files_spread(requests, f)
 
 
 def render_zoom(requests: DataFrame, files: DataFrame, as_png: bool = False) -> DataFrame:

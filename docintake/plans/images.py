@@ -33,7 +33,7 @@ def store_named_pngs(df: DataFrame, job: str, base: str, keys: tuple[str, ...] =
     files = stored.where(F.col("png").isNotNull()).select(
         F.concat_ws("/", *[F.col(k).cast("string") for k in keys], F.col("name")).alias("name"),
         F.col("png").alias("data"))
-    write_files(files, f"{out}/files")
+    write_files(files, f"{out}/files", list_back=False)
     return stored
 
 
