@@ -167,8 +167,8 @@ def _pass0(src: np.ndarray, out_size: int, final: bool = False, block_bytes: int
             np.multiply(flat[idx[a:b, t]], wts[a:b, t, None], out=s_tmp, casting="unsafe")
             s_acc += s_tmp
         if final:
+            # Clamped to 0..255, the cast to uint8 truncates, which is floor(x + 0.5).
             s_acc += np.float32(0.5)
-            np.floor(s_acc, out=s_acc)
             np.clip(s_acc, 0, 255, out=s_acc)
         out[a:b] = s_acc
     return out.reshape((out_size,) + src.shape[1:])
