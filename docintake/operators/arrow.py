@@ -3,7 +3,10 @@
 The kernel sees one input row as a dict and returns the output rows it
 produces (none, one or many).  Output is cut into Arrow batches by rows and by
 bytes, so one large raster never shares a batch with many others and no batch
-nears Arrow's 2 GiB column limit.  Only the columns the caller selects travel
+nears Arrow's 2 GiB column limit.  Input batches are cut by bytes too (unless
+the session sets its own bound) and turned into Python objects a few rows at a
+time, so a batch of large files never sits in a worker as Python objects at
+once.  Only the columns the caller selects travel
 to Python; filters and projections must come before this step, because
 Catalyst cannot push them through it.
 """
@@ -22,6 +25,13 @@ from docintake.session import ship_package
 MAX_BATCH_ROWS = 256
 MAX_BATCH_BYTES = 32 << 20
 
+# Input batches carry whole file bodies; unless the session bounds them itself,
+# they are cut at this many bytes so a batch of large files fits a worker.
+INPUT_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+INPUT_BATCH_BYTES = 64 << 20
+# Rows are turned into Python objects this many at a time, not a batch at once.
+ROW_CHUNK = 16
+
 
 def _size(row: dict) -> int:
     n = 0
@@ -40,20 +50,24 @@ def _run(batches: Iterator[pa.RecordBatch], kernel: Callable, schema: pa.Schema,
     out: list[dict] = []
     size = 0
     for batch in batches:
-        for row in batch.to_pylist():
-            for result in kernel(row, state):
-                out.append(result)
-                size += _size(result)
-                if len(out) >= MAX_BATCH_ROWS or size >= MAX_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(out, schema=schema)
-                    out, size = [], 0
+        for start in range(0, batch.num_rows, ROW_CHUNK):
+            for row in batch.slice(start, ROW_CHUNK).to_pylist():
+                for result in kernel(row, state):
+                    out.append(result)
+                    size += _size(result)
+                    if len(out) >= MAX_BATCH_ROWS or size >= MAX_BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(out, schema=schema)
+                        out, size = [], 0
     if out:
         yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
 def map_rows(df: DataFrame, kernel: Callable[[dict, dict], list[dict]], schema: T.StructType) -> DataFrame:
     """Apply ``kernel(row, state)`` to every row; ``state`` is a per-task dict for caches."""
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
+    if spark.conf.get(INPUT_BATCH_KEY, None) is None:
+        spark.conf.set(INPUT_BATCH_KEY, str(INPUT_BATCH_BYTES))
     arrow_schema = to_arrow_schema(schema, timestamp_utc=False)
 
     def run(batches):
