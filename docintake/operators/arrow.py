@@ -90,21 +90,3 @@ class LastValueCache:
             except Exception as exc:
                 self.slot[1] = ("error", exc)
         return self.slot[1]
-
-
-def memo(state: dict, group, key, compute: Callable):
-    """Result of ``compute`` for ``key`` within ``group``, kept while rows of that group keep coming.
-
-    Rows arrive sorted by file and work (see ``join_files_spread``), so a
-    ``group`` of (file, work) sees all of its rows in a row: repeated requests
-    for the same result are computed once per task, and only the current
-    group's results are held in memory.
-    """
-    slot = state.setdefault("_memo", {"group": None, "values": {}})
-    if slot["group"] != group:
-        slot["group"] = group
-        slot["values"] = {}
-    values = slot["values"]
-    if key not in values:
-        values[key] = compute()
-    return values[key]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,9 +82,6 @@ def materialize_to(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Work units of one file are spread over at most this many tasks.
-FILE_SALT = 16
-
 # CPU-heavy steps get this many tasks per core, so one slow task (a large
 # image, a long PDF) does not leave the other cores idle at the end of a stage.
 TASKS_PER_CORE = 3
@@ -117,18 +116,19 @@ def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "fi
     """Requests joined to their files' bodies, spread over all tasks, bodies moved per bucket.
 
     A plain join followed by a repartition by file would copy a file's body
-    into every request row and shuffle each copy, so a file holding a third of
-    all requests would be shuffled that many times.  Instead each request gets
-    a bucket, (file, salt of ``work``); the distinct buckets (ids only) pick
-    the file bodies, each body copied once per bucket it serves (at most
-    :data:`FILE_SALT`); requests and bodies are hash-partitioned alike on the
-    bucket, so the join needs no further exchange; and rows are sorted by file
-    and work so that a task decodes each file once and computes each distinct
-    result once.  Rows asking the same thing of the same file share a bucket.
+    into every request row and shuffle each copy.  Instead each request gets
+    a bucket, (file, salt of ``work``) with as many salt values as there are
+    tasks; the distinct buckets (ids only) pick the file bodies, each body
+    copied once per bucket it serves, so a file is copied at most once per
+    task however many requests name it; requests and bodies are
+    hash-partitioned alike on the bucket, so the join needs no further
+    exchange; and rows are sorted by file and work so that a task decodes
+    each file once.  A file holding a third of all requests spreads over
+    every task.
     """
     spark = requests.sparkSession
     n = parallelism(spark)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in work]), F.lit(FILE_SALT)).alias("_salt")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in work]), F.lit(n)).alias("_salt")
     req = requests.select("*", salt)
     buckets = req.select(file_key, "_salt").distinct()
     bodies = files.join(broadcast_if_small(buckets, BUCKETS_BROADCAST_ROWS), file_key)
@@ -136,3 +136,26 @@ def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "fi
     right = bodies.repartition(n, F.col(file_key), F.col("_salt"))
     return (left.join(right, [file_key, "_salt"]).drop("_salt")
             .sortWithinPartitions(file_key, *work))
+
+
+def per_distinct_work(requests: DataFrame, files: DataFrame, work: tuple[str, ...],
+                      compute: Callable[[DataFrame], DataFrame], file_key: str = "file_id") -> DataFrame:
+    """Compute once per distinct (file, ``work``) and give each result to every request asking for it.
+
+    Many requests may ask the same of one file (the same zoom of a popular
+    photo).  The distinct units, a pre-aggregation over ids and parameters,
+    are joined to the file bodies and handed to ``compute``, which returns
+    one or more rows per unit carrying ``file_key`` and the ``work`` columns.
+    Those rows are joined back to the requests on the unit (NULL-safe), an
+    ordinary join whose hot keys Spark's adaptive execution splits, so no
+    task holds all requests of a hot unit and no result is computed twice.
+    """
+    units = requests.select(file_key, *work).distinct()
+    results = compute(join_files_spread(units, files, file_key=file_key, work=work))
+    keys = (file_key, *work)
+    res = results.select(*[F.col(c).alias(f"_unit_{c}") for c in keys],
+                         *[F.col(c) for c in results.columns if c not in keys])
+    cond = F.col(file_key) == F.col(f"_unit_{file_key}")
+    for c in work:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_unit_{c}"))
+    return requests.join(res, cond).drop(*[f"_unit_{c}" for c in keys])

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from docintake.functions import formats, geometry as G
 from docintake.kernels import DecodeError, jpeg, png, raster
-from docintake.operators.arrow import LastValueCache, map_rows, memo
-from docintake.operators.common import join_files_spread, spread
+from docintake.operators.arrow import LastValueCache, map_rows
+from docintake.operators.common import join_files_spread, per_distinct_work, spread
 from docintake.schemas import IMAGE
 
 ZOOM_SUFFIX = "_grigia_scalata.png"
@@ -107,15 +107,16 @@ def _k_crop(row, state):
 
 
 def _k_upscale(row, state):
+    """One (file, zoom) unit: the enlarged raster, or an error row for a zoom below 1."""
     status, value = _decoded(row, state)
     if status != "ok":
         return []
     mode, px = value
     z = row["zoom"]
-    out = {"request_id": row["request_id"], "zoom": z, "status": "error", "width": None, "height": None,
+    out = {"file_id": row["file_id"], "zoom": z, "status": "error", "width": None, "height": None,
            "image": None}
     if z is not None and z > 0:
-        big = memo(state, (row["file_id"], z), "up", lambda: raster.resize(px, px.shape[1] * z, px.shape[0] * z))
+        big = raster.resize(px, px.shape[1] * z, px.shape[0] * z)
         out.update(status="ok", width=big.shape[1], height=big.shape[0], image=image_value(mode, big))
     return [out]
 
@@ -144,16 +145,16 @@ def _fit(px, target: int, shrink_only: bool):
 
 
 def _k_fit_width(row, state):
+    """One (file, width) unit: the fitted raster with and without shrink-only."""
     status, value = _decoded(row, state)
     if status != "ok":
         return []
     mode, px = value
     rows = []
     for shrink in (False, True):
-        out = memo(state, (row["file_id"], row["max_width"]), ("fit", shrink),
-                   lambda: _fit(px, row["max_width"], shrink))
-        r = {"request_id": row["request_id"], "shrink_only": shrink, "status": "error", "width": None,
-             "height": None, "image": None}
+        out = _fit(px, row["max_width"], shrink)
+        r = {"file_id": row["file_id"], "max_width": row["max_width"], "shrink_only": shrink,
+             "status": "error", "width": None, "height": None, "image": None}
         if out is not None:
             r.update(status="ok", width=out.shape[1], height=out.shape[0], image=image_value(mode, out))
         rows.append(r)
@@ -161,29 +162,27 @@ def _k_fit_width(row, state):
 
 
 def _k_fit_width_png(row, state):
+    """One (file, width) unit as a named PNG, or an error row."""
     status, value = _decoded(row, state)
-    r = {"request_id": row["request_id"], "status": "error", "width": None, "height": None,
-         "name": row["name"], "png": None}
+    r = {"file_id": row["file_id"], "max_width": row["max_width"], "status": "error", "width": None,
+         "height": None, "name": row["name"], "png": None}
     if status == "ok":
         mode, px = value
-
-        def encoded():
-            out = _fit(px, row["max_width"], False)
-            return None if out is None else (out.shape[1], out.shape[0], png.encode(out, mode))
-
-        done = memo(state, (row["file_id"], row["max_width"]), "fitpng", encoded)
-        if done is not None:
-            r.update(status="ok", width=done[0], height=done[1], png=done[2])
+        out = _fit(px, row["max_width"], False)
+        if out is not None:
+            r.update(status="ok", width=out.shape[1], height=out.shape[0], png=png.encode(out, mode))
     return [r]
 
 
 def _k_gray_zoom(row, state):
-    """Grey first, then enlarge by ``zoom``; an optional crop box comes before both."""
+    """One (file, zoom[, box]) unit: grey first, then enlarge by ``zoom``; a crop box comes before both."""
     status, value = _decoded(row, state)
     z = row["zoom"]
-    r = {"request_id": row["request_id"], "zoom": z, "status": "error", "width": None, "height": None,
+    r = {"file_id": row["file_id"], "zoom": z, "status": "error", "width": None, "height": None,
          "name": row["name"], "png": None}
     box = row.get("box")
+    if "box" in row:
+        r["box"] = box
     if box is not None:
         r["crop_width"] = box["right"] - box["left"]
         r["crop_height"] = box["bottom"] - box["top"]
@@ -192,16 +191,10 @@ def _k_gray_zoom(row, state):
     _mode, px = value
     if box is not None and (r["crop_width"] <= 0 or r["crop_height"] <= 0):
         return [r]
-    key = ("grey", z, None if box is None else tuple(box[k] for k in ("left", "top", "right", "bottom")))
-
-    def encoded():
-        src = px if box is None else raster.crop(px, box["left"], box["top"], box["right"], box["bottom"])
-        grey = raster.grayscale(src)
-        big = raster.resize(grey, grey.shape[1] * z, grey.shape[0] * z)
-        return big.shape[1], big.shape[0], png.encode(big, "L")
-
-    w, h, data = memo(state, (row["file_id"],) + key, "grey", encoded)
-    r.update(status="ok", width=w, height=h, png=data)
+    src = px if box is None else raster.crop(px, box["left"], box["top"], box["right"], box["bottom"])
+    grey = raster.grayscale(src)
+    big = raster.resize(grey, grey.shape[1] * z, grey.shape[0] * z)
+    r.update(status="ok", width=big.shape[1], height=big.shape[0], png=png.encode(big, "L"))
     return [r]
 
 
@@ -284,6 +277,11 @@ def from_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+def _bodies(files: DataFrame) -> DataFrame:
+    """Id, path and bytes of the files that carry a PNG or JPEG signature."""
+    return image_files(files).select("file_id", "path", "content")
+
+
 def with_files(requests: DataFrame, files: DataFrame, work: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Requests joined to the bytes of their files on file_id.
 
@@ -304,10 +302,16 @@ def crop(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def upscale(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each request's distinct zooms, each (file, zoom) enlarged once."""
     r = requests.select("request_id", "file_id", F.explode(F.array_distinct("zooms")).alias("zoom"))
-    joined = with_files(r, image_files(files), work=("zoom",)).select("request_id", "file_id", "content", "zoom")
-    return map_rows(joined, _k_upscale, _schema(("request_id", L), ("zoom", I), ("status", S), ("width", I),
-                                                ("height", I), ("image", IMAGE)))
+
+    def compute(joined: DataFrame) -> DataFrame:
+        return map_rows(joined.select("file_id", "content", "zoom"), _k_upscale,
+                        _schema(("file_id", L), ("zoom", I), ("status", S), ("width", I), ("height", I),
+                                ("image", IMAGE)))
+
+    return per_distinct_work(r, _bodies(files), ("zoom",), compute).select(
+        "request_id", "zoom", "status", "width", "height", "image")
 
 
 def rotate(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -319,22 +323,32 @@ def rotate(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def fit_width(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each request's image fitted to its width, with and without shrink-only, once per (file, width)."""
     r = requests.select("request_id", "file_id", "max_width")
-    joined = with_files(r, image_files(files), work=("max_width",)).select(
-        "request_id", "file_id", "content", "max_width")
-    return map_rows(joined, _k_fit_width, _schema(("request_id", L), ("shrink_only", BOOL), ("status", S),
-                                                  ("width", I), ("height", I), ("image", IMAGE)))
+
+    def compute(joined: DataFrame) -> DataFrame:
+        return map_rows(joined.select("file_id", "content", "max_width"), _k_fit_width,
+                        _schema(("file_id", L), ("max_width", I), ("shrink_only", BOOL), ("status", S),
+                                ("width", I), ("height", I), ("image", IMAGE)))
+
+    return per_distinct_work(r, _bodies(files), ("max_width",), compute).select(
+        "request_id", "shrink_only", "status", "width", "height", "image")
 
 
 def fit_width_png(requests: DataFrame, files: DataFrame, suffix: str = "_ottimizzata.png") -> DataFrame:
     """Resize to each request's width, proportional truncated height, as named PNGs."""
     from docintake.functions import paths
     r = requests.select("request_id", "file_id", "max_width")
-    joined = with_files(r, image_files(files), work=("max_width",)).select(
-        "request_id", "file_id", "content", "max_width",
-        F.concat(paths.stem("path"), F.lit(suffix)).alias("name"))
-    return map_rows(joined, _k_fit_width_png, _schema(("request_id", L), ("status", S), ("width", I),
-                                                      ("height", I), ("name", S), ("png", B)))
+
+    def compute(joined: DataFrame) -> DataFrame:
+        named = joined.select("file_id", "content", "max_width",
+                              F.concat(paths.stem("path"), F.lit(suffix)).alias("name"))
+        return map_rows(named, _k_fit_width_png,
+                        _schema(("file_id", L), ("max_width", I), ("status", S), ("width", I), ("height", I),
+                                ("name", S), ("png", B)))
+
+    return per_distinct_work(r, _bodies(files), ("max_width",), compute).select(
+        "request_id", "status", "width", "height", "name", "png")
 
 
 def gray_zoom(requests: DataFrame, files: DataFrame, zooms: list[int] | None = None,
@@ -352,12 +366,19 @@ def gray_zoom(requests: DataFrame, files: DataFrame, zooms: list[int] | None = N
         r = r.withColumn("zoom", F.explode(F.filter(F.array_distinct("zooms"), lambda z: z > 0)))
     else:
         r = r.withColumn("zoom", F.explode(F.array(*[F.lit(z) for z in zooms])))
-    cols = ["request_id", "file_id", "zoom"] + (["box"] if with_box else [])
-    joined = with_files(r.select(*cols), image_files(files), work=tuple(cols[2:])).select(
-        *cols, "content",
-        F.concat(paths.stem("path"), F.lit("_zoom_"), F.col("zoom").cast("string"), F.lit(ZOOM_SUFFIX)).alias("name"))
-    fields = [("request_id", L), ("zoom", I), ("status", S)]
+    work = ("zoom", "box") if with_box else ("zoom",)
+    r = r.select("request_id", "file_id", *work)
+    fields = [("file_id", L)] + [(c, r.schema[c].dataType) for c in work] + [("status", S)]
     if with_box:
         fields += [("crop_width", I), ("crop_height", I)]
     fields += [("width", I), ("height", I), ("name", S), ("png", B)]
-    return map_rows(joined, _k_gray_zoom, _schema(*fields))
+
+    def compute(joined: DataFrame) -> DataFrame:
+        named = joined.select(
+            "file_id", *work, "content",
+            F.concat(paths.stem("path"), F.lit("_zoom_"), F.col("zoom").cast("string"),
+                     F.lit(ZOOM_SUFFIX)).alias("name"))
+        return map_rows(named, _k_gray_zoom, _schema(*fields))
+
+    return per_distinct_work(r, _bodies(files), work, compute).select(
+        "request_id", *[n for n, _ in fields if n not in ("file_id", "box")])

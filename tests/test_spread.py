@@ -2,9 +2,10 @@
 
 from collections import defaultdict
 
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from docintake.operators.common import FILE_SALT, join_files_spread
+from docintake.operators.common import join_files_spread, parallelism, per_distinct_work
 
 # Made-up files and requests: one hot file holds a third of all requests,
 # one request names a file that does not exist, zooms repeat.
@@ -50,8 +51,8 @@ def test_hot_file_spreads_and_equal_work_meets(spark):
         by_part[r.part].append((r.seq, r.file_id, r.zoom))
     # Rows asking the same of the same file share one task.
     assert all(len(p) == 1 for p in parts_of_work.values())
-    # The hot file's five zooms go to more than one task, but never beyond the salt range.
-    assert 1 < len(parts_of_file[HOT]) <= FILE_SALT
+    # The hot file's five zooms go to more than one task, never beyond one copy per task.
+    assert 1 < len(parts_of_file[HOT]) <= parallelism(spark)
     # Within a task rows come sorted by file, then work.
     for seq_rows in by_part.values():
         keys = [(f, z) for _, f, z in sorted(seq_rows)]
@@ -65,3 +66,27 @@ def test_default_work_is_the_request(spark):
     hot_parts = {r.part for r in out.where(F.col("request_id") % 3 == 0).collect()}
     assert len(hot_parts) > 4
     assert out.count() == len([r for r in _requests() if r[1] != 99])
+
+
+def test_each_unit_computed_once_and_given_to_every_request(spark):
+    files = spark.createDataFrame(FILES, "file_id long, content binary")
+    # Made-up requests, with a NULL zoom among them: units are matched NULL-safely.
+    rows = _requests() + [(20_000, 1, None), (20_001, 1, None)]
+    reqs = spark.createDataFrame(rows, "request_id long, file_id long, zoom int")
+    seen = spark.sparkContext.accumulator(0)
+
+    def compute(joined):
+        def count(batches):
+            for b in batches:
+                seen.add(b.num_rows)
+                yield b.select(["file_id", "zoom"]).append_column(
+                    "size", pc.binary_length(b.column("content")))
+        return joined.mapInArrow(count, "file_id long, zoom int, size int")
+
+    out = per_distinct_work(reqs, files, ("zoom",), compute)
+    got = sorted((r.request_id, r.zoom, r.size) for r in out.collect())
+    bodies = dict(FILES)
+    want = sorted((rid, z, len(bodies[fid])) for rid, fid, z in rows if fid in bodies)
+    assert got == want
+    units = {(fid, z) for _, fid, z in rows if fid in bodies}
+    assert seen.value == len(units)
