@@ -41,19 +41,21 @@ def number_rows(df: DataFrame, key: str, name: str = "position", start: int = 0,
     """Gap-free position of each distinct ``key`` in ascending order, from ``start``.
 
     An unpartitioned window would pull every key through one task.  Instead the
-    keys are range-partitioned and made distinct inside each range (the
-    partitioning already clusters equal keys, so no second shuffle), sorted
-    within the range and tagged with their partition and index.  That result
-    is materialised so the sampled ranges stay fixed; the per-range counts, one
-    row per partition, give each range's offset through a small window and a
-    broadcast join.  Positions do not depend on the number of partitions.
+    keys are first made distinct (partially before the shuffle, so a key that
+    fills a third of the input travels as one row per task, not as all of its
+    copies), then range-partitioned, with ranges sampled from distinct keys
+    so they hold equal shares, sorted within the range and tagged with their
+    partition and index.  That result is materialised so the sampled ranges
+    stay fixed; the per-range counts, one row per partition, give each
+    range's offset through a small window and a broadcast join.  Positions do
+    not depend on the number of partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.select(key)
-        .repartitionByRange(n, key)
         .distinct()
+        .repartitionByRange(n, key)
         .sortWithinPartitions(key)
         .select(
             key,

@@ -49,6 +49,15 @@ def test_numbering_ignores_partitioning(spark):
     assert a == b == [(f"k{i:05d}", i) for i in range(5000)]
 
 
+def test_numbering_with_a_hot_key(spark):
+    # One key fills a third of the rows; it still gets exactly one position.
+    keys = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("k01500")).otherwise(F.format_string("k%05d", F.col("id"))).alias("k"))
+    got = sorted(tuple(r) for r in number_rows(keys.repartition(5), "k", start=1, partitions=6).collect())
+    want_keys = sorted({"k01500"} | {f"k{i:05d}" for i in range(3000) if i % 3})
+    assert got == [(k, i + 1) for i, k in enumerate(want_keys)]
+
+
 @pytest.mark.parametrize("base", BASES)
 @pytest.mark.parametrize("job,sql", [
     (fplans.count_files, fplans.FILE_COUNTS_SQL),
