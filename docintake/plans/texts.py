@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions.text import WS
+from docintake.operators import fields
 from docintake.operators import text as ops
 from docintake.session import input_key, work_path
 from docintake.sources.tables import read_table, scan_texts as to_texts
@@ -70,6 +71,11 @@ def distinct_normalized_texts(spark: SparkSession, base: str) -> DataFrame:
     return ops.distinct_contents(text_outcomes(spark, base))
 
 
+def extract_invoice_fields(spark: SparkSession, base: str) -> DataFrame:
+    """VAT number, total and document type read from every received text, typed and as a JSON object."""
+    return fields.invoice_fields(_texts(spark, base), keep=("doc_id", "batch_id", "position"))
+
+
 def distinct_values(spark: SparkSession, base: str) -> DataFrame:
     """Exact duplicate rows of the text batches collapsed, with their number of copies."""
     cols = ["doc_id", "batch_id", "position", "source_id", "received_at", "text"]
@@ -123,3 +129,34 @@ DISTINCT_TEXT_ROWS_SQL = """
 SELECT doc_id, batch_id, position, source_id, received_at, text, count(*) AS copies
 FROM text_batches GROUP BY ALL
 """
+
+_FOUND = "CASE WHEN regexp_matches(text, '{p}') THEN regexp_extract(text, '{p}', 1) END"
+
+INVOICE_FIELDS_SQL = f"""
+WITH found AS (
+  SELECT doc_id, batch_id, position, text,
+         replace({_FOUND.format(p=fields.VAT_PATTERN)}, ' ', '') AS vat_id,
+         {_FOUND.format(p=fields.TOTAL_PATTERN)} AS raw_total,
+         regexp_replace({_FOUND.format(p=fields.TYPE_PATTERN)}, '{fields.SP}+', ' ', 'g') AS kind
+  FROM text_batches),
+typed AS (
+  SELECT *,
+         CASE WHEN regexp_matches(raw_total, '{fields.ITALIAN_AMOUNT}')
+              THEN replace(replace(raw_total, '.', ''), ',', '.') ELSE raw_total END AS plain,
+         CASE WHEN kind = 'Bolla di consegna' THEN 'Bolla' ELSE kind END AS doc_type,
+         CASE WHEN text IS NULL THEN 'error'
+              WHEN trim(text, '{WS}') = '' THEN 'empty' ELSE 'ok' END AS blank
+  FROM found),
+valued AS (
+  SELECT *, CASE WHEN regexp_matches(trim(plain), '^-?[0-9]{{1,16}}([.][0-9]+)?$')
+                 THEN TRY_CAST(trim(plain) AS DECIMAL(18,2)) END AS total
+  FROM typed)
+SELECT doc_id, batch_id, position,
+       CASE WHEN blank <> 'ok' THEN blank
+            WHEN vat_id IS NULL AND total IS NULL AND doc_type IS NULL THEN 'no_fields'
+            ELSE 'ok' END AS status,
+       vat_id, total, doc_type,
+       CASE WHEN blank = 'ok'
+            THEN to_json({{'partita_iva': vat_id, 'totale': total, 'tipo': doc_type}}) END AS fields_json
+FROM valued
+"""
