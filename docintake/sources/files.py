@@ -14,12 +14,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docintake.functions import paths
 from docintake.functions.text import strip_ws
 from docintake.operators.arrow import map_rows
-from docintake.operators.common import spread
 
 DOCUMENT_PATTERN = "*.{pdf,jpg,jpeg,png}"
 DOCUMENT_SUFFIXES = (".pdf", ".jpg", ".jpeg", ".png")
@@ -92,24 +90,18 @@ def discovery_counts(listing: DataFrame, depth: int = 2) -> DataFrame:
     )
 
 
-def _k_utf8(row, state):
-    data = row["content"] or b""
-    text = data.decode("utf-8", errors="replace")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    return [{"file_id": row["file_id"], "text": text}]
-
-
 def text_lines(files: DataFrame, suffix: str = ".txt") -> DataFrame:
     """One stripped string per line of each text file; blank lines kept as empty strings.
 
-    Bytes are decoded as UTF-8 with invalid sequences replaced (in Python, a
-    small per-file helper); splitting at LF, CR and CRLF, numbering and
-    stripping are Catalyst expressions.  A final line ending adds no line.
+    All built-in expressions, one stage with no Python: bytes are read as
+    UTF-8 with each invalid sequence replaced by U+FFFD (``make_valid_utf8``,
+    which replaces exactly as Python's ``errors="replace"`` does), a leading
+    byte-order mark is dropped, lines are split at LF, CR and CRLF, numbered
+    and stripped.  A final line ending adds no line.
     """
-    txt = spread(files.where(F.endswith(F.col("path"), F.lit(suffix))).select("file_id", "content"), "file_id")
-    decoded = map_rows(txt, _k_utf8, T.StructType([T.StructField("file_id", T.LongType()),
-                                                    T.StructField("text", T.StringType())]))
+    txt = files.where(F.endswith(F.col("path"), F.lit(suffix)))
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\uFEFF", "")
+    decoded = txt.select("file_id", text.alias("text"))
     body = F.regexp_replace(F.col("text"), r"(\r\n|\r|\n)\z", "")
     lines = F.when(F.col("text") == F.lit(""), F.array()).otherwise(F.split(body, r"\r\n|\r|\n", -1))
     return decoded.select("file_id", F.posexplode(lines).alias("line_no", "line")).select(

@@ -1,10 +1,14 @@
 import os
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from conftest import BASES
+from docintake.functions.text import WS
 from docintake.sources import files as src
+from docintake.sources.tables import read_table
 from docintake.sources.image_files import write_files
 from docintake.streaming import jobs
 
@@ -51,6 +55,26 @@ def test_text_lines(spark):
                    (3, 0, "caff\ufffdx"), (5, 0, "")]
 
 
+def _lines_twin(content: bytes) -> list[str]:
+    """Lines of one file by the same rules, in plain Python."""
+    text = content.decode("utf-8", errors="replace")
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    if text == "":
+        return []
+    body = re.sub(r"(\r\n|\r|\n)\Z", "", text)
+    return [line.strip(WS) for line in re.split(r"\r\n|\r|\n", body)]
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_text_lines_match_a_python_twin(spark, base):
+    files = read_table(spark, base, "inbox_files")
+    got = sorted((r.file_id, r.line_no, r.line) for r in src.text_lines(files).collect())
+    want = sorted((r.file_id, i, line) for r in files.where(F.endswith("path", F.lit(".txt"))).collect()
+                  for i, line in enumerate(_lines_twin(bytes(r.content))))
+    assert got == want and len(got) > 0
+
+
 def test_file_sink_commits_once_and_rejects_duplicates(spark, tmp_path):
     out = str(tmp_path / "out")
     df = spark.createDataFrame([("1.png", b"one"), ("x/2.png", b"two")], "name string, data binary")
