@@ -101,3 +101,9 @@ def test_text_stream_survives_restarts(spark, tmp_path):
     from docintake.operators.text import text_outcomes
     want = sorted((r.doc_id, r.status, r.content) for r in text_outcomes(df).collect())
     assert got == want
+
+
+def test_text_lines_stay_in_the_jvm(spark):
+    df = spark.createDataFrame([(1, "a.txt", b"x\ny")], "file_id long, path string, content binary")
+    plan = src.text_lines(df)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "Python" not in plan and "Exchange" not in plan
