@@ -7,10 +7,13 @@ SHA-256 digest before any shuffle so that file bodies never cross the network.
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docintake.functions import formats, paths
 from docintake.operators.common import broadcast_if_small, number_rows
@@ -74,20 +77,63 @@ def duplicate_contents(files: DataFrame) -> DataFrame:
     )
 
 
+# Aggregations below keep fixed-width buffers only (longs, decimals), so Spark
+# aggregates them by hashing with a partial step before the shuffle, instead of
+# sorting every delivery.
+_KEY = "decimal(38,0)"
+_TWO64 = Decimal(2 ** 64)
+_TWO63 = Decimal(2 ** 63)
+_EPOCH = datetime(1970, 1, 1)
+
+
+def latest_key(time_col: str, id_col: str, time_type: T.DataType) -> Column:
+    """(time, id) packed into one exact decimal ordered by time, then id.
+
+    ``max`` of it picks the latest row, ties to the larger id, as a plain
+    hashable aggregate; :func:`id_of_key` recovers the id.  Microseconds since
+    1970 times 2^64 plus the id shifted to be non-negative fit 38 digits for
+    any time up to about year 170000.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast(time_type), F.col(time_col))
+    return (micros.cast(_KEY) * F.lit(_TWO64).cast(_KEY)
+            + (F.col(id_col).cast(_KEY) + F.lit(_TWO63).cast(_KEY)))
+
+
+def id_of_key(key: Column) -> Column:
+    """The id packed into a :func:`latest_key`."""
+    return ((key % F.lit(_TWO64).cast(_KEY)) - F.lit(_TWO63).cast(_KEY)).cast("long")
+
+
+def digest_words(content: str = "content") -> list[Column]:
+    """SHA-256 of ``content`` as four signed 64-bit words, in order; equal words mean equal digests."""
+    hexed = F.sha2(F.col(content), 256)
+    return [F.conv(F.substring(hexed, 1 + 16 * i, 16), 16, -10).cast("long").alias(f"_w{i}") for i in range(4)]
+
+
 def redelivered(files: DataFrame) -> DataFrame:
-    """Paths delivered more than once, with first and last delivery and whether bytes changed."""
-    keyed = with_digest(files).select("path", "modification_time", "file_id", "digest")
-    return (
-        keyed.groupBy("path")
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.min("modification_time").alias("first_time"),
-            F.max("modification_time").alias("last_time"),
-            F.max_by("file_id", F.struct("modification_time", "file_id")).alias("latest_file_id"),
-            (F.min("digest") != F.max("digest")).alias("changed"),
-        )
-        .where(F.col("deliveries") >= 2)
+    """Paths delivered more than once, with first and last delivery and whether bytes changed.
+
+    Bytes changed when the deliveries hold more than one distinct SHA-256,
+    that is when any of its four words differs between its minimum and
+    maximum over the path.
+    """
+    time_type = files.schema["modification_time"].dataType
+    keyed = files.select("path", "modification_time",
+                         latest_key("modification_time", "file_id", time_type).alias("_latest"),
+                         *digest_words("content"))
+    words = range(4)
+    calls = keyed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("modification_time").alias("first_time"),
+        F.max("modification_time").alias("last_time"),
+        F.max("_latest").alias("_latest"),
+        *[F.min(f"_w{i}").alias(f"_lo{i}") for i in words],
+        *[F.max(f"_w{i}").alias(f"_hi{i}") for i in words],
     )
+    changed = reduce(lambda a, b: a | b, [F.col(f"_lo{i}") != F.col(f"_hi{i}") for i in words])
+    return calls.where(F.col("deliveries") >= 2).select(
+        "path", "deliveries", "first_time", "last_time",
+        id_of_key(F.col("_latest")).alias("latest_file_id"), changed.alias("changed"))
 
 
 def format_mismatches(files: DataFrame) -> DataFrame:
@@ -103,7 +149,8 @@ def format_mismatches(files: DataFrame) -> DataFrame:
 
 def latest_per_path(files: DataFrame) -> DataFrame:
     """One row per path: the latest delivery, ties to the larger file_id."""
+    time_type = files.schema["modification_time"].dataType
     latest = files.groupBy("path").agg(
-        F.max(F.struct("modification_time", "file_id")).alias("_k")
-    ).select("path", F.col("_k.file_id").alias("file_id"))
+        F.max(latest_key("modification_time", "file_id", time_type)).alias("_k")
+    ).select("path", id_of_key(F.col("_k")).alias("file_id"))
     return files.join(latest, ["path", "file_id"], "left_semi")

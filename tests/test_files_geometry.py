@@ -1,9 +1,12 @@
+from datetime import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import BASES, SF, assert_matches_sql
 from docintake.functions import geometry as G
 from docintake.functions import paths as P
+from docintake.operators import files as fops
 from docintake.operators.common import number_rows
 from docintake.plans import files as fplans
 from docintake.plans import geometry as gplans
@@ -88,3 +91,18 @@ def test_digests_not_bodies_are_shuffled(spark):
     plan = fplans.redelivered_paths(spark, SF)._jdf.queryExecution().executedPlan().toString()
     exchange = [line for line in plan.splitlines() if "Exchange" in line]
     assert exchange and not any("content" in line for line in exchange)
+
+
+def test_redeliveries_ties_and_changes(spark):
+    # Made-up deliveries: same bytes twice, changed bytes, a tie on time, times around a DST change.
+    rows = [
+        (1, "a.pdf", dt(2024, 3, 1, 10), b"same"), (2, "a.pdf", dt(2024, 3, 2, 10), b"same"),
+        (3, "b.pdf", dt(2024, 10, 27, 2, 30), b"one"), (4, "b.pdf", dt(2024, 10, 27, 2, 10), b"two"),
+        (7, "c.pdf", dt(2025, 1, 1), b"x"), (5, "c.pdf", dt(2025, 1, 1), b"x"), (6, "c.pdf", dt(2024, 1, 1), b"y"),
+        (8, "d.pdf", dt(2024, 5, 5), b"only"),
+    ]
+    files = spark.createDataFrame(rows, "file_id long, path string, modification_time timestamp_ntz, content binary")
+    got = {r.path: (r.deliveries, r.latest_file_id, r.changed) for r in fops.redelivered(files).collect()}
+    assert got == {"a.pdf": (2, 2, False), "b.pdf": (2, 3, True), "c.pdf": (3, 7, True)}
+    latest = sorted((r.path, r.file_id) for r in fops.latest_per_path(files).collect())
+    assert latest == [("a.pdf", 2), ("b.pdf", 3), ("c.pdf", 7), ("d.pdf", 8)]
