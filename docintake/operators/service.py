@@ -169,3 +169,21 @@ def resolve_retries(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
         F.when(success, F.col("_first.attempt")).otherwise(F.lit(max_attempts)).cast("int").alias("attempts_used"),
         F.col("_first.response").alias("result"),
     )
+
+
+def retry_outcomes(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Status and attempts used per call, as :func:`resolve_retries` gives them, without the response.
+
+    Only the number of the first usable attempt is kept, an integer minimum,
+    so the aggregation hashes (with a partial step before the shuffle)
+    instead of sorting every attempt as a minimum over (attempt, response)
+    must.
+    """
+    ok = usable(F.col("response"), F.col("failure")) & F.col("attempt").between(1, max_attempts)
+    calls = attempts.groupBy("call_id").agg(F.min(F.when(ok, F.col("attempt"))).alias("_first"))
+    success = F.col("_first").isNotNull()
+    return calls.select(
+        "call_id",
+        F.when(success, F.lit("ok")).otherwise(F.lit("retries_exhausted")).alias("status"),
+        F.coalesce(F.col("_first"), F.lit(max_attempts)).cast("int").alias("attempts_used"),
+    )

@@ -35,7 +35,7 @@ def apply_with_retry(spark: SparkSession, base: str) -> DataFrame:
 
 def api_call_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     """Calls per retry outcome and first successful attempt."""
-    calls = ops.resolve_retries(read_table(spark, base, "api_attempts"))
+    calls = ops.retry_outcomes(read_table(spark, base, "api_attempts"))
     return calls.groupBy("status", "attempts_used").agg(F.count(F.lit(1)).alias("calls"))
 
 

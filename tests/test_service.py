@@ -85,3 +85,11 @@ def test_call_with_retry(spark, tmp_path):
     got = {r.id: (r.status, r.attempts_used, r.result) for r in ops.call_with_retry(df, fn, "key", ["id"]).collect()}
     assert got == {0: ("ok", 1, "result-a"), 1: ("ok", 3, "result-b"),
                    2: ("retries_exhausted", 3, None), 3: ("retries_exhausted", 3, None)}
+
+
+def test_outcomes_without_responses_agree(attempts):
+    full = {r.call_id: (r.status, r.attempts_used) for r in ops.resolve_retries(attempts).collect()}
+    light = {r.call_id: (r.status, r.attempts_used) for r in ops.retry_outcomes(attempts).collect()}
+    assert light == full
+    plan = ops.retry_outcomes(attempts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
