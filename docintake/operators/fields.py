@@ -40,8 +40,12 @@ ITALIAN_AMOUNT = "^[0-9]{1,3}(\\.[0-9]{3})*,[0-9]+$"
 
 
 def _found(text: Column, pattern: str) -> Column:
-    """First capture of ``pattern`` in ``text``, NULL when it does not occur."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+    """First capture of ``pattern`` in ``text``, NULL when it does not occur.
+
+    Every pattern here captures at least one character, so an empty capture
+    can only mean no match: one regular-expression pass per field.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def amount(raw: Column) -> Column:
@@ -64,19 +68,25 @@ def invoice_fields(texts: DataFrame, text_col: str = "text", keep: tuple[str, ..
     ``no_fields`` when none of the three phrases occurs, else ``ok``.
     """
     t = F.col(text_col)
-    vat = F.regexp_replace(_found(t, VAT_PATTERN), " ", "")
-    total = amount(_found(t, TOTAL_PATTERN))
-    kind = document_type(t)
-    blank = blank_status(t)
+    found = texts.select(
+        *keep,
+        blank_status(t).alias("_blank"),
+        F.regexp_replace(_found(t, VAT_PATTERN), " ", "").alias("vat_id"),
+        amount(_found(t, TOTAL_PATTERN)).alias("total"),
+        document_type(t).alias("doc_type"),
+    )
+    # A second projection over the named fields: each field is extracted once
+    # and only referenced here, which keeps the generated code small.
+    vat, total, kind, blank = F.col("vat_id"), F.col("total"), F.col("doc_type"), F.col("_blank")
     status = (F.when(blank != F.lit("ok"), blank)
               .when(vat.isNull() & total.isNull() & kind.isNull(), F.lit("no_fields"))
               .otherwise(F.lit("ok")))
     fields = F.struct(vat.alias("partita_iva"), total.alias("totale"), kind.alias("tipo"))
-    return texts.select(
+    return found.select(
         *keep,
         status.alias("status"),
-        vat.alias("vat_id"),
-        total.alias("total"),
-        kind.alias("doc_type"),
+        "vat_id",
+        "total",
+        "doc_type",
         F.when(blank == F.lit("ok"), F.to_json(fields, {"ignoreNullFields": "false"})).alias("fields_json"),
     )
