@@ -109,8 +109,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *[F.col(k) for k in keys])
 
 
-# Bucket lists (file, salt) up to this many rows are broadcast when files are matched to them.
-BUCKETS_BROADCAST_ROWS = 2_000_000
+# Bucket lists (file, salt) up to this many rows are broadcast when files are matched to them:
+# two longs a row, about 25 MB as a hashed relation on each executor.  Longer lists are
+# joined by shuffle, which moves each body once more.
+BUCKETS_BROADCAST_ROWS = 500_000
 
 
 def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "file_id",
