@@ -31,8 +31,8 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     one (sampled range bounds, partition ids), which recomputation would not
     guarantee, and where executors may be lost between the two.
     """
-    path = work_path(df.sparkSession, job, fresh=True)
-    df.write.mode("overwrite").parquet(path)
+    path = work_path(df.sparkSession, job)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -79,8 +79,8 @@ def number_rows(df: DataFrame, key: str, name: str = "position", start: int = 0,
 
 
 def materialize_to(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing a previous run's table) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to ``path``, which must not exist yet, and read it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

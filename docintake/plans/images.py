@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docintake.functions import formats
 from docintake.operators import images as ops
 from docintake.operators.common import materialize_to
-from docintake.session import input_key, work_path
+from docintake.session import run_path
 from docintake.sources.image_files import write_files
 from docintake.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def store_named_pngs(df: DataFrame, job: str, base: str, keys: tuple[str, ...] =
     pages of one request, so files go to folders named after ``keys``.
     """
     spark = df.sparkSession
-    out = f"{work_path(spark, job)}/{input_key(base)}"
+    out = run_path(spark, job, base)
     stored = materialize_to(df, f"{out}/table")
     files = stored.where(F.col("png").isNotNull()).select(
         F.concat_ws("/", *[F.col(k).cast("string") for k in keys], F.col("name")).alias("name"),
@@ -117,5 +117,5 @@ def write_images(spark: SparkSession, base: str) -> DataFrame:
     """Every delivered PNG written unchanged to ``<file_id>.png``, once per name."""
     files = _files(spark, base).where(formats.is_png("content")).select(
         F.concat(F.col("file_id").cast("string"), F.lit(".png")).alias("name"), F.col("content").alias("data"))
-    out = f"{work_path(spark, 'write_images')}/{input_key(base)}/out"
+    out = f"{run_path(spark, 'write_images', base)}/out"
     return write_files(files, out)

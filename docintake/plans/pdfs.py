@@ -9,7 +9,7 @@ from docintake.functions import text as TX
 from docintake.operators import pdf as ops
 from docintake.operators.common import materialize_to
 from docintake.plans.images import store_named_pngs
-from docintake.session import input_key, work_path
+from docintake.session import run_path
 from docintake.sources.tables import read_table
 
 
@@ -41,10 +41,10 @@ def pdf_document_intake(spark: SparkSession, base: str) -> DataFrame:
 
     The parse is stored first, so both tables come from one pass over the files.
     """
-    out = f"{work_path(spark, 'pdf_document_intake')}/{input_key(base)}"
+    out = run_path(spark, "pdf_document_intake", base)
     parsed = materialize_to(ops.documents(_files(spark, base)), f"{out}/parsed")
-    ops.page_rows(parsed).select("file_id", "page_index", "text").write.mode("overwrite").parquet(f"{out}/pages")
-    parsed.select("file_id", "path", "status", "page_count", "metadata").write.mode("overwrite").parquet(
+    ops.page_rows(parsed).select("file_id", "page_index", "text").write.parquet(f"{out}/pages")
+    parsed.select("file_id", "path", "status", "page_count", "metadata").write.parquet(
         f"{out}/documents")
     return spark.read.parquet(f"{out}/documents")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.operators import records as ops
-from docintake.session import input_key, work_path
+from docintake.session import run_path
 from docintake.sources.sinks import write_partitioned
 from docintake.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def record_intake(spark: SparkSession, base: str) -> DataFrame:
     ``disposition=quarantine`` every other record with its status.
     """
     outcomes = ops.record_outcomes(_records(spark, base), read_table(spark, base, "type_routes"))
-    out = f"{work_path(spark, 'record_intake')}/{input_key(base)}"
+    out = run_path(spark, "record_intake", base)
     disposition = F.when(F.col("status") == F.lit("ok"), F.lit("accepted")).otherwise(F.lit("quarantine"))
     write_partitioned(outcomes.withColumn("disposition", disposition), out, "disposition")
     return spark.read.parquet(out).select(*RECORD_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docintake.functions.text import WS
 from docintake.operators import service as ops
-from docintake.session import input_key, work_path
+from docintake.session import run_path
 from docintake.sources.sinks import write_partitioned
 from docintake.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def apply_with_retry(spark: SparkSession, base: str) -> DataFrame:
     folder is the alert table, written in the same pass as the rest.
     """
     calls = ops.resolve_retries(read_table(spark, base, "api_attempts"))
-    out = f"{work_path(spark, 'service_calls')}/{input_key(base)}"
+    out = run_path(spark, "service_calls", base)
     write_partitioned(calls, out, "status")
     return spark.read.parquet(out).select(*CALL_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docintake.functions.text import WS
 from docintake.operators import fields
 from docintake.operators import text as ops
-from docintake.session import input_key, work_path
+from docintake.session import run_path
 from docintake.sources.tables import read_table, scan_texts as to_texts
 from docintake.sources.sinks import write_partitioned
 
@@ -48,17 +48,16 @@ def text_batch_intake(spark: SparkSession, base: str) -> DataFrame:
 
     Returns the stored table read back, so what a caller sees is what was written.
     """
-    out = f"{work_path(spark, 'text_batch_intake')}/{input_key(base)}"
+    out = run_path(spark, "text_batch_intake", base)
     write_partitioned(text_outcomes(spark, base), out, "status")
     return spark.read.parquet(out).select(*OUTCOME_COLUMNS)
 
 
 def write_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Store the outcomes partitioned by status (overwriting) and report rows per status."""
-    out = f"{work_path(spark, 'outcomes')}/{input_key(base)}"
+    """Store the outcomes partitioned by status in a new folder and report rows per status."""
+    out = run_path(spark, "outcomes", base)
     write_partitioned(text_outcomes(spark, base), out, "status")
-    # Checkpointed, so the report stays valid when a later run replaces the table.
-    return spark.read.parquet(out).groupBy("status").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    return spark.read.parquet(out).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def outcome_status_counts(spark: SparkSession, base: str) -> DataFrame:

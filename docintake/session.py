@@ -36,14 +36,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def work_path(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """A folder for one job's output below :func:`shared_dir`.
+def work_path(spark: SparkSession, job: str) -> str:
+    """A new folder for one piece of a job's output below :func:`shared_dir`.
 
-    With ``fresh`` every call gets a new folder (for one-off staging); otherwise
-    the folder is fixed so that a rerun overwrites the previous output.
+    Every call names a folder no earlier call named, so a run never replaces
+    or removes what another run stored; keeping or clearing old runs is left
+    to the storage's own retention.
     """
-    base = f"{shared_dir(spark)}/docintake/{job}"
-    return f"{base}/{uuid.uuid4().hex}" if fresh else base
+    return f"{shared_dir(spark)}/docintake/{job}/{uuid.uuid4().hex}"
+
+
+def run_path(spark: SparkSession, job: str, base: str) -> str:
+    """A new folder for one run of ``job`` over the input folder ``base``."""
+    return work_path(spark, f"{job}/{input_key(base)}")
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, *by: str) -> None:
-    """Store ``df`` as Parquet partitioned by ``by``, replacing what a previous run wrote.
+    """Store ``df`` as a new Parquet table at ``path``, partitioned by ``by``.
 
-    Overwrite commits through Spark's output committer, so a retried task or a
-    lost executor never leaves duplicate or partial files in the table.
+    ``path`` must not exist: nothing already stored is replaced.  The write
+    commits through Spark's output committer, so a retried task or a lost
+    executor never leaves duplicate or partial files in the table.
     """
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.write.partitionBy(*by).parquet(path)

@@ -88,6 +88,16 @@ def test_file_sink_commits_once_and_rejects_duplicates(spark, tmp_path):
     assert not os.path.exists(os.path.join(out, "3.png"))
 
 
+def test_file_sink_never_replaces_other_bytes(spark, tmp_path):
+    out = tmp_path / "out"
+    out.mkdir()
+    (out / "1.png").write_bytes(b"kept")
+    df = spark.createDataFrame([("1.png", b"new bytes")], "name string, data binary")
+    with pytest.raises(Exception):
+        write_files(df, str(out))
+    assert (out / "1.png").read_bytes() == b"kept"
+
+
 def test_text_stream_survives_restarts(spark, tmp_path):
     source, sink, ckpt = (str(tmp_path / n) for n in ("source", "sink", "ckpt"))
     rows = [(i, i // 3, i % 3, 1, None, t) for i, t in enumerate([" a ", None, "", "b", "\tc", "d"] * 5)]
