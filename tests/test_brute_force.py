@@ -6,19 +6,20 @@ import re
 import numpy as np
 import pytest
 
-from conftest import SF
+from conftest import BASES
 from docintake.functions.text import WS
 from docintake.plans import images as iplans
 from docintake.plans import pdfs as pplans
 from docintake.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def tables(spark):
-    files = {r.file_id: r for r in read_table(spark, SF, "inbox_files").collect()}
-    reqs = {r.request_id: r for r in read_table(spark, SF, "render_requests").collect()}
-    decoded = {r.file_id: r for r in iplans.image_decode(spark, SF).collect()}
-    return files, reqs, decoded
+@pytest.fixture(scope="module", params=BASES)
+def tables(spark, request):
+    base = request.param
+    files = {r.file_id: r for r in read_table(spark, base, "inbox_files").collect()}
+    reqs = {r.request_id: r for r in read_table(spark, base, "render_requests").collect()}
+    decoded = {r.file_id: r for r in iplans.image_decode(spark, base).collect()}
+    return base, files, reqs, decoded
 
 
 def _pixels(img):
@@ -26,19 +27,19 @@ def _pixels(img):
 
 
 def test_header_sizes_agree_with_decoding(spark, tables):
-    _files, _reqs, decoded = tables
-    for r in iplans.image_info(spark, SF).collect():
+    base, _files, _reqs, decoded = tables
+    for r in iplans.image_info(spark, base).collect():
         d = decoded[r.file_id]
         if d.status == "ok":
             assert r.status == "ok" and (r.width, r.height) == (d.image.width, d.image.height)
-    flags = {r.file_id: r for r in iplans.flag_oversize(spark, SF).collect()}
+    flags = {r.file_id: r for r in iplans.flag_oversize(spark, base).collect()}
     assert set(flags) == {k for k, d in decoded.items() if d.status == "ok"}
     assert all(r.oversize == (r.width > 2000) for r in flags.values())
 
 
 def test_crop_is_a_padded_slice(spark, tables):
-    _files, reqs, decoded = tables
-    for r in iplans.image_crop(spark, SF).collect():
+    base, _files, reqs, decoded = tables
+    for r in iplans.image_crop(spark, base).collect():
         q = reqs[r.request_id]
         g = q.region
         left, top = round(g.x), round(g.y)
@@ -57,8 +58,8 @@ def test_crop_is_a_padded_slice(spark, tables):
 
 
 def test_fit_width_sizes(spark, tables):
-    _files, reqs, decoded = tables
-    for r in iplans.image_fit_width(spark, SF).select("request_id", "shrink_only", "status", "width", "height").collect():
+    base, _files, reqs, decoded = tables
+    for r in iplans.image_fit_width(spark, base).select("request_id", "shrink_only", "status", "width", "height").collect():
         q = reqs[r.request_id]
         d = decoded[q.file_id].image
         if r.shrink_only and d.width <= q.max_width:
@@ -69,8 +70,8 @@ def test_fit_width_sizes(spark, tables):
 
 
 def test_page_counts_and_selection(spark, tables):
-    files, reqs, _decoded = tables
-    counts = {r.file_id: r for r in pplans.pdf_page_count(spark, SF).collect()}
+    base, files, reqs, _decoded = tables
+    counts = {r.file_id: r for r in pplans.pdf_page_count(spark, base).collect()}
     assert set(counts) == {k for k, f in files.items() if bytes(f.content[:5]) == b"%PDF-"}
     for fid, r in counts.items():
         body = bytes(files[fid].content)
@@ -88,31 +89,32 @@ def test_page_counts_and_selection(spark, tables):
         pages = range(c.page_count) if q.page_index is None else (
             [q.page_index] if 0 <= q.page_index < c.page_count else [])
         want |= {(q.request_id, q.file_id, p) for p in pages}
-    assert {tuple(r) for r in pplans.select_pages(spark, SF).collect()} == want
+    assert {tuple(r) for r in pplans.select_pages(spark, base).collect()} == want
 
 
-def test_ocr_flags_and_terms_follow_page_text(spark):
-    pages = pplans.pdf_page_text(spark, SF).collect()
+def test_ocr_flags_and_terms_follow_page_text(spark, tables):
+    base = tables[0]
+    pages = pplans.pdf_page_text(spark, base).collect()
     by_file = {}
     for p in pages:
         by_file.setdefault(p.file_id, []).append(p)
-    flags = {r.file_id: r for r in pplans.pdf_needs_ocr(spark, SF).collect()}
+    flags = {r.file_id: r for r in pplans.pdf_needs_ocr(spark, base).collect()}
     for fid, ps in by_file.items():
         blank = sorted(p.page_index for p in ps if p.text.strip(WS) == "")
         f = flags[fid]
         assert (f.pages, f.ocr_pages, f.needs_ocr, f.first_ocr_page) == (
             len(ps), len(blank), bool(blank), blank[0] if blank else None)
-    terms = {(r.file_id, r.page_index): r.occurrences for r in pplans.pages_containing_term(spark, SF).collect()}
+    terms = {(r.file_id, r.page_index): r.occurrences for r in pplans.pages_containing_term(spark, base).collect()}
     assert terms == {(p.file_id, p.page_index): p.text.count("Totale") for p in pages if "Totale" in p.text}
-    sorted_pages = {(r.file_id, r.page_index): r.text for r in pplans.pdf_page_text_sorted(spark, SF).collect()}
+    sorted_pages = {(r.file_id, r.page_index): r.text for r in pplans.pdf_page_text_sorted(spark, base).collect()}
     for p in pages:
         assert sorted(sorted_pages[(p.file_id, p.page_index)].splitlines()) == sorted(p.text.splitlines())
 
 
 def test_render_sizes(spark, tables):
-    _files, reqs, _decoded = tables
-    for r in pplans.pdf_render_dpi(spark, SF).where("status = 'ok'").collect():
+    base, _files, reqs, _decoded = tables
+    for r in pplans.pdf_render_dpi(spark, base).where("status = 'ok'").collect():
         assert len(r.image.data) == r.width * r.height * 3
-    for r in pplans.pdf_render_zoom(spark, SF).where("status = 'ok'").collect():
+    for r in pplans.pdf_render_zoom(spark, base).where("status = 'ok'").collect():
         assert r.zoom > 0 and len(r.image.data) == r.width * r.height * 3
         assert r.zoom in reqs[r.request_id].zooms
