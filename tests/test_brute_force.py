@@ -2,12 +2,14 @@
 
 import math
 import re
+from pathlib import PurePosixPath
 
 import numpy as np
 import pytest
 
 from conftest import BASES
 from docintake.functions.text import WS
+from docintake.kernels import png
 from docintake.plans import images as iplans
 from docintake.plans import pdfs as pplans
 from docintake.sources.tables import read_table
@@ -118,3 +120,27 @@ def test_render_sizes(spark, tables):
     for r in pplans.pdf_render_zoom(spark, base).where("status = 'ok'").collect():
         assert r.zoom > 0 and len(r.image.data) == r.width * r.height * 3
         assert r.zoom in reqs[r.request_id].zooms
+
+
+def test_crop_enhance_rows(spark, tables):
+    base, files, reqs, decoded = tables
+    got = {(r.request_id, r.zoom): r for r in iplans.crop_enhance(spark, base).collect()}
+    want = set()
+    for q in reqs.values():
+        body = bytes(files[q.file_id].content)
+        if q.region is not None and (body[:8] == png.SIGNATURE or body[:3] == b"\xff\xd8\xff"):
+            want |= {(q.request_id, 2), (q.request_id, 16)}
+    assert set(got) == want
+    for (rid, z), r in got.items():
+        q = reqs[rid]
+        g = q.region
+        left, top, right, bottom = round(g.x), round(g.y), round(g.x + g.w), round(g.y + g.h)
+        assert (r.crop_width, r.crop_height) == (right - left, bottom - top)
+        assert r.name == f"{PurePosixPath(files[q.file_id].path).stem}_zoom_{z}_grigia_scalata.png"
+        d = decoded[q.file_id]
+        if d.status == "ok" and right > left and bottom > top:
+            assert (r.status, r.width, r.height) == ("ok", (right - left) * z, (bottom - top) * z)
+            mode, px = png.decode(bytes(r.png))
+            assert mode == "L" and px.shape[:2] == (r.height, r.width)
+        else:
+            assert (r.status, r.width, r.height, r.png) == ("error", None, None, None)
