@@ -144,3 +144,25 @@ def test_crop_enhance_rows(spark, tables):
             assert mode == "L" and px.shape[:2] == (r.height, r.width)
         else:
             assert (r.status, r.width, r.height, r.png) == ("error", None, None, None)
+
+
+def test_zoom_rows_per_request(spark, tables):
+    base, files, reqs, decoded = tables
+    up = {(r.request_id, r.zoom): r for r in iplans.image_upscale(spark, base).collect()}
+    grey = {(r.request_id, r.zoom): r for r in iplans.gray_upscale(spark, base).collect()}
+    want_up, want_grey = {}, {}
+    for q in reqs.values():
+        d = decoded.get(q.file_id)
+        if d is None:
+            continue
+        for z in set(q.zooms):
+            if d.status == "ok":
+                want_up[(q.request_id, z)] = ("ok", d.image.width * z, d.image.height * z) if z > 0 else (
+                    "error", None, None)
+            if z > 0:
+                want_grey[(q.request_id, z)] = ("ok", d.image.width * z, d.image.height * z) if d.status == "ok" else (
+                    "error", None, None)
+    assert {k: (r.status, r.width, r.height) for k, r in up.items()} == want_up
+    assert {k: (r.status, r.width, r.height) for k, r in grey.items()} == want_grey
+    for (rid, z), r in grey.items():
+        assert r.name == f"{PurePosixPath(files[reqs[rid].file_id].path).stem}_zoom_{z}_grigia_scalata.png"
