@@ -1,4 +1,5 @@
-"""Shared plan helpers: size-checked broadcast, gap-free numbering, lineage cuts."""
+"""Shared plan helpers: size-checked broadcast, gap-free numbering, lineage cuts, spreading CPU-heavy
+work over every core, and meeting requests with file bodies once per distinct unit of work."""
 
 from __future__ import annotations
 
