@@ -15,20 +15,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _head_hex(content: Column, n: int) -> Column:
-    return F.hex(F.substring(content, 1, n))
+def _starts_with(content: Column, magic_hex: str) -> Column:
+    """The first bytes equal ``magic_hex``; a binary comparison with a folded constant, no per-row hex."""
+    return F.substring(content, 1, len(magic_hex) // 2) == F.unhex(F.lit(magic_hex))
 
 
 def is_pdf(content: Column | str) -> Column:
-    return _head_hex(_col(content), 5) == F.lit(PDF_MAGIC)
+    return _starts_with(_col(content), PDF_MAGIC)
 
 
 def is_png(content: Column | str) -> Column:
-    return _head_hex(_col(content), 8) == F.lit(PNG_MAGIC)
+    return _starts_with(_col(content), PNG_MAGIC)
 
 
 def is_jpeg(content: Column | str) -> Column:
-    return _head_hex(_col(content), 3) == F.lit(JPEG_MAGIC)
+    return _starts_with(_col(content), JPEG_MAGIC)
 
 
 def is_image(content: Column | str) -> Column:
