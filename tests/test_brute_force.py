@@ -166,3 +166,21 @@ def test_zoom_rows_per_request(spark, tables):
     assert {k: (r.status, r.width, r.height) for k, r in grey.items()} == want_grey
     for (rid, z), r in grey.items():
         assert r.name == f"{PurePosixPath(files[reqs[rid].file_id].path).stem}_zoom_{z}_grigia_scalata.png"
+
+
+def test_fit_width_resize_rows(spark, tables):
+    base, files, reqs, decoded = tables
+    got = {r.request_id: r for r in iplans.fit_width_resize(spark, base).collect()}
+    want = {}
+    for q in reqs.values():
+        d = decoded.get(q.file_id)
+        if d is None:
+            continue
+        name = f"{PurePosixPath(files[q.file_id].path).stem}_ottimizzata.png"
+        h = math.floor(d.image.height * (q.max_width / d.image.width)) if d.status == "ok" else 0
+        want[q.request_id] = ("ok", q.max_width, h, name) if h > 0 else ("error", None, None, name)
+    assert {k: (r.status, r.width, r.height, r.name) for k, r in got.items()} == want
+    for r in got.values():
+        if r.status == "ok":
+            mode, px = png.decode(bytes(r.png))
+            assert px.shape[:2] == (r.height, r.width)
