@@ -79,3 +79,12 @@ def test_intake_writes_partitioned_table(spark):
 def test_outcome_plan_stays_in_the_jvm(spark):
     plan = plans.text_outcomes(spark, SF)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan and "Exchange" not in plan
+
+
+def test_each_run_stores_in_a_new_folder(spark):
+    first = plans.text_batch_intake(spark, SF)
+    second = plans.text_batch_intake(spark, SF)
+    first_dirs = {f.rsplit("/status=", 1)[0] for f in first.inputFiles()}
+    second_dirs = {f.rsplit("/status=", 1)[0] for f in second.inputFiles()}
+    assert len(first_dirs) == len(second_dirs) == 1 and first_dirs != second_dirs
+    assert sorted(first.collect()) == sorted(second.collect())
