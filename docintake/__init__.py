@@ -2,9 +2,9 @@
 
 Files arrive from scanners and mailboxes, texts come back from extraction and
 records are typed from them.  The package turns each step of that intake into a
-DataFrame operator: text validation and normalisation, record typing and
-routing, file discovery and bookkeeping, PDF reading and rendering, and image
-preparation for OCR.  Failures are rows with a ``status``; one bad file or text
+DataFrame operator: text validation and normalisation, invoice fields read
+from text, record typing and routing, file discovery and bookkeeping, PDF
+reading and rendering, and image preparation for OCR.  Failures are rows with a ``status``; one bad file or text
 never stops a batch.
 
 Sub-packages:
