@@ -89,6 +89,8 @@ def intake_folder(spark: SparkSession, root: str, out: str, dpi: int = 300, limi
     numbers = number_rows(listing.select("path"), "path", "doc_no", start=1)
     numbered = listing.join(broadcast_if_small(numbers, NUMBERS_BROADCAST_ROWS), "path")
     stored = materialize_to(render_numbered(numbered, dpi, limit), f"{out}/table")
+    # Names are docNN_pagM.png: numbers are gap-free per path and pages count within a
+    # document, so they are distinct by construction.
     write_files(stored.where(F.col("png").isNotNull()), f"{out}/files", name_col="name", data_col="png",
-                list_back=False)
+                list_back=False, names_unique=True)
     return stored
