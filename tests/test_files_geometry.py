@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import BASES, SF, assert_matches_sql
+from docintake.functions import formats
 from docintake.functions import geometry as G
 from docintake.functions import paths as P
 from docintake.operators import files as fops
@@ -106,3 +107,12 @@ def test_redeliveries_ties_and_changes(spark):
     assert got == {"a.pdf": (2, 2, False), "b.pdf": (2, 3, True), "c.pdf": (3, 7, True)}
     latest = sorted((r.path, r.file_id) for r in fops.latest_per_path(files).collect())
     assert latest == [("a.pdf", 2), ("b.pdf", 3), ("c.pdf", 7), ("d.pdf", 8)]
+
+
+def test_signatures_on_short_and_missing_bytes(spark):
+    # Made-up leading bytes: complete, cut short, empty and missing.
+    rows = [(1, b"%PDF-1.4"), (2, b"%PDF"), (3, b"\x89PNG\r\n\x1a\n...."), (4, b"\x89PNG\r\n"), (5, b"\xff\xd8\xff\xe0"),
+            (6, b""), (7, None)]
+    df = spark.createDataFrame(rows, "id int, content binary")
+    got = {r.id: r.f for r in df.select("id", formats.detected_format("content").alias("f")).collect()}
+    assert got == {1: "pdf", 2: "unknown", 3: "png", 4: "unknown", 5: "jpeg", 6: "unknown", 7: "unknown"}
