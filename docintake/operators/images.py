@@ -286,9 +286,10 @@ def with_files(requests: DataFrame, files: DataFrame, work: tuple[str, ...] = ("
     """Requests joined to the bytes of their files on file_id.
 
     File bodies are the largest data here, so they move once per (file,
-    salt of ``work``) bucket, never once per request; ``work`` names the
-    columns that decide the result, so each task decodes a file once and
-    computes each distinct result once (see ``join_files_spread``).
+    salt of ``work``) bucket, never once per request, and each task decodes a
+    file once for all of its rows (see ``join_files_spread``).  Used by the
+    per-request steps (crop, rotate); resize steps go through
+    ``per_distinct_work`` instead.
     """
     return join_files_spread(requests, files.select("file_id", "path", "content"), work=work)
 
