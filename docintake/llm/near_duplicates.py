@@ -241,6 +241,18 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: in
     return map_groups(rows, ("pivot", "asking", "block"), step, "a long, b long")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Of rows equal in doc_id and text one stays.  Documents without words all stay.
+    """
+    found = near_duplicates(docs, shingle_words, percent)
+    left = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    if docs.groupBy("doc_id").count().where("count > 1").limit(1).count():
+        left = left.dropDuplicates(["doc_id", "text"])
+    return left
+
+
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate components of all documents by their two-word shingles."""
     return near_duplicates(read(spark, base, "documents"), shingle_words=2)

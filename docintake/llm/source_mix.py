@@ -41,7 +41,7 @@ def mix_sources(docs: DataFrame, source: str = "source", weights: tuple[int, ...
     Sources in order of code points, null last, take ``weights`` in turn and
     share the words of the whole table by them.  A target stops at
     ``max_repeats`` times what its source holds; the rest is shared among the
-    others by weight.  Returns doc_id, text_key (a hash of the text), source,
+    others by weight.  Returns doc_id, row_key (a hash of id and text), source,
     size (words), source_size, target, copies and taken = copies * size.
 
     - A null or empty text has no words: it is given copies like any other, and takes nothing.
@@ -51,20 +51,20 @@ def mix_sources(docs: DataFrame, source: str = "source", weights: tuple[int, ...
     - The same rows give the same mix, however they are partitioned.
     """
     sizes = materialize(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")), "source_mix")
     targets = materialize(_targets(sizes, weights, max_repeats), "source_mix")
     small = broadcast_if_small(targets)
     rows = sizes.join(small, sizes["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "text_key", "size", "source_id", "docs",
+        "doc_id", "row_key", "size", "source_id", "docs",
         F.floor("rate").alias("copies"), (F.col("rate") - F.floor("rate")).alias("chance"))
     largest = targets.agg(F.max("docs")).first()[0] or 0
     settled = []
     while True:
         last = largest <= block_docs
         blocks = F.lit(0) if last else F.pmod(
-            F.xxhash64("doc_id", "text_key"), F.ceil(F.lit(largest) / block_docs).cast("long")).cast("int")
+            F.xxhash64("row_key"), F.ceil(F.lit(largest) / block_docs).cast("long")).cast("int")
         passed = materialize(map_groups(rows.withColumn("block", blocks), ("source_id", "block"),
                                         _settle(last), _SETTLED), "source_mix")
         if last:
@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, source: str = "source", weights: tuple[int, ...
     for more in settled[1:]:
         mixed = mixed.unionByName(more)
     return mixed.join(small, "source_id").select(
-        "doc_id", "text_key", "source", "size", "source_size", "target", "copies",
+        "doc_id", "row_key", "source", "size", "source_size", "target", "copies",
         (F.col("copies") * F.col("size")).alias("taken"))
 
 
@@ -108,13 +108,13 @@ def _targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int) -> Da
         .otherwise(0.0).alias("rate"))
 
 
-_SETTLED = "source_id long, doc_id long, text_key long, size long, copies long, chance double"
+_SETTLED = "source_id long, doc_id long, row_key long, size long, copies long, chance double"
 
 
 def _settle(last: bool):
     """Step that decides the extra copy of a block's documents; in the last pass all of them."""
     def step(table: pa.Table):
-        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), ("text_key", "ascending")])
+        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), ("row_key", "ascending")])
         size = table.column("size").to_numpy().astype(float)
         chance = table.column("chance").to_numpy().copy()
         seed = [table.column("source_id")[0].as_py(), table.column("block")[0].as_py(), table.num_rows]
@@ -125,10 +125,10 @@ def _settle(last: bool):
             chance[open_] = min(itertools.product((0.0, 1.0), repeat=len(open_)),
                                 key=lambda pick: abs(float(size[open_] @ pick) - wanted))
         taken = (chance == 1).astype(np.int64)
-        columns = [table.column(c).combine_chunks() for c in ("source_id", "doc_id", "text_key", "size")]
+        columns = [table.column(c).combine_chunks() for c in ("source_id", "doc_id", "row_key", "size")]
         return pa.RecordBatch.from_arrays(
             [*columns, pa.array(table.column("copies").to_numpy() + taken), pa.array(np.where(taken, 0.0, chance))],
-            ["source_id", "doc_id", "text_key", "size", "copies", "chance"])
+            ["source_id", "doc_id", "row_key", "size", "copies", "chance"])
 
     return step
 
@@ -170,6 +170,18 @@ def _move_to_corners(size: np.ndarray, chance: np.ndarray, rng: np.random.Genera
     return chance
 
 
+def take_mix(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix of :func:`mix_sources` takes them: each row as often as it has copies."""
+    picks = mix_sources(docs, **options).select("row_key", "copies")
+    # Equal rows share a key; they are numbered on both sides, so each gets its own copies.
+    picks = picks.withColumn("n", F.row_number().over(Window.partitionBy("row_key").orderBy("copies")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
+    rows = rows.withColumn("n", F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(1))))
+    return (rows.join(picks.where("copies > 0"), ["row_key", "n"])
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))
+
+
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document."""
     return mix_sources(read(spark, base, "documents")).select(
