@@ -26,7 +26,7 @@ WINDOW = 2048
 END_OF_TEXT = 1
 # Token ids a task holds before it packs them: 8 million ids of 4 bytes.
 BLOCK_TOKENS = 8_000_000
-# Words whose ids a task remembers.
+# Words whose ids a Python worker remembers, about 200 bytes each; as many older ones are kept beside them.
 KNOWN_WORDS = 500_000
 
 # Letters before this one are Latin; each is one lower-case letter in its composed form.
@@ -101,15 +101,20 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(self, text: bytes) -> bytes:
         """Ids of all words of ``text``."""
         if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.older:
+            ids = self[word] = self.older[word]
+            return ids
         if b"<|" not in word:  # special tokens are recognised only as they are written
             plain = word.lower()
             if plain[-1:] in b".," and plain[-2:-1].isalnum():
@@ -129,6 +134,18 @@ class WordIds(dict):
         return ids
 
 
+# The last tokenizer a worker used, with the words it has seen: workers outlive their tasks.
+_in_use: dict[str, WordIds] = {}
+
+
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The :class:`WordIds` of a tokenizer, shared by successive tasks of a worker."""
+    if tokenizer_json not in _in_use:
+        _in_use.clear()
+        _in_use[tokenizer_json] = WordIds(tokenizer_json)
+    return _in_use[tokenizer_json]
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_OF_TEXT,
                    block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Pieces of all ``docs`` (doc_id, text) placed into sequences of at most ``window`` tokens.
@@ -165,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
         return batch, max(places) + 1
 
     def run(batches):
-        words = WordIds(shipped.value)
+        words = word_ids(shipped.value)
         first = TaskContext.get().partitionId() << 33
         held, size = [], 0
         for batch in batches:
