@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 # An optional minus, 1 to 16 digits, optionally a point and more digits.
-_AMOUNT = r"^-?[0-9]{1,16}(\.[0-9]+)?$"
+_AMOUNT = r"^-?[0-9]{1,16}(\.[0-9]+)?\z"
 ITALIAN_VAT_PREFIX = "IT"
 
 

@@ -57,9 +57,6 @@ def skew_angle(ink: np.ndarray, max_angle: float = 5.0) -> float:
     ys, xs = np.nonzero(ink)
     if ys.size < 10:
         return 0.0
-    if ys.size > 400_000:
-        pick = np.random.default_rng(0).choice(ys.size, 400_000, replace=False)
-        ys, xs = ys[pick], xs[pick]
     h, w = ink.shape
     ys = h - 1 - ys.astype(np.float64)
     xs = xs.astype(np.float64)

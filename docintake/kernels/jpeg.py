@@ -363,7 +363,7 @@ def _decode_scan(data, start, sos, frame, qt, dc_tables, ac_tables, restart):
             pix = np.repeat(np.repeat(pix, ry, axis=0), rx, axis=1)
         planes.append(pix[:h, :w])
     if len(planes) == 1:
-        return "L", planes[0][:, :, None]
+        return "RGB", np.repeat(planes[0][:, :, None], 3, axis=2)
     if len(planes) == 3:
         return "RGB", ycc_to_rgb(*planes)
     raise Unsupported(f"JPEG with {len(planes)} components")

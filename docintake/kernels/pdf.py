@@ -54,6 +54,10 @@ _WS_CLASS = set(WHITESPACE)
 _STOP = set(WHITESPACE) | set(DELIMITERS)
 
 
+# What the lexer gives when no token is left.
+END = object()
+
+
 class Lexer:
     """Tokens and objects of PDF syntax over a bytes buffer."""
 
@@ -139,11 +143,11 @@ class Lexer:
         return d[start:self.pos]
 
     def token(self):
-        """Next token: a value, or a delimiter/keyword as Keyword; None at the end."""
+        """Next token: a value (None for ``null``), or a delimiter/keyword as Keyword; END at the end."""
         self.skip()
         d = self.data
         if self.pos >= len(d):
-            return None
+            return END
         ch = d[self.pos]
         if ch == 0x28:
             return self._literal()
@@ -181,10 +185,12 @@ class Lexer:
             return None
         return Keyword(word.decode("latin-1"))
 
-    def value(self, tok=None, allow_refs: bool = True):
+    def value(self, tok=END, allow_refs: bool = True):
         """One object, starting from ``tok`` when given."""
-        if tok is None:
+        if tok is END:
             tok = self.token()
+        if tok is END:
+            raise DecodeError("object is cut")
         if isinstance(tok, Keyword):
             if tok == "<<":
                 out = {}
@@ -201,7 +207,7 @@ class Lexer:
                     t = self.token()
                     if t == "]":
                         return items
-                    if t is None:
+                    if t is END:
                         raise DecodeError("unterminated array")
                     items.append(self.value(t, allow_refs))
                     if allow_refs and len(items) >= 3 and items[-1] == Keyword("R"):
@@ -370,9 +376,11 @@ class Document:
         pages: list[Page] = []
         seen: set[int] = set()
 
-        def walk(ref, inherited: dict, depth: int):
-            if depth > 64:
-                raise DecodeError("page tree too deep")
+        if node_ref is None:
+            raise DecodeError("no page tree")
+        waiting = [(node_ref, {})]
+        while waiting:
+            ref, inherited = waiting.pop()
             if isinstance(ref, Ref):
                 if ref.num in seen:
                     raise DecodeError("page tree has a cycle")
@@ -389,8 +397,7 @@ class Document:
                 kids = self.resolve(node.get("Kids"))
                 if not isinstance(kids, list):
                     raise DecodeError("broken page tree")
-                for kid in kids:
-                    walk(kid, attrs, depth + 1)
+                waiting += [(kid, attrs) for kid in reversed(kids)]
             elif kind == "Page" or kind is None:
                 box = self.resolve(attrs.get("MediaBox"))
                 if not isinstance(box, list) or len(box) != 4:
@@ -404,10 +411,6 @@ class Document:
                 pages.append(page)
             else:
                 raise DecodeError("broken page tree")
-
-        if node_ref is None:
-            raise DecodeError("no page tree")
-        walk(node_ref, {}, 0)
         return pages
 
     # -- document information -----------------------------------------------
@@ -459,7 +462,7 @@ class Document:
         operands: list = []
         while True:
             tok = lx.token()
-            if tok is None:
+            if tok is END:
                 return
             if isinstance(tok, Keyword) and tok not in ("<<", "[", "{", "}"):
                 if tok == "BI":

@@ -114,6 +114,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 # two longs a row, about 25 MB as a hashed relation on each executor.  Longer lists are
 # joined by shuffle, which moves each body once more.
 BUCKETS_BROADCAST_ROWS = 500_000
+# Pieces of work on one file that may share a copy of its body.
+WORK_PER_BODY = 8
 
 
 def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "file_id",
@@ -122,8 +124,8 @@ def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "fi
 
     A plain join followed by a repartition by file would copy a file's body
     into every request row and shuffle each copy.  Instead each request gets
-    a bucket, (file, salt of ``work``) with as many salt values as there are
-    tasks; the distinct buckets (ids only) pick the file bodies, each body
+    a bucket, (file, salt of ``work``) with one salt value per few pieces of
+    work asked of that file, at most one per task; the distinct buckets (ids only) pick the file bodies, each body
     copied once per bucket it serves, so a file is copied at most once per
     task however many requests name it; requests and bodies are
     hash-partitioned alike on the bucket, so the join needs no further
@@ -133,8 +135,11 @@ def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "fi
     """
     spark = requests.sparkSession
     n = parallelism(spark)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in work]), F.lit(n)).alias("_salt")
-    req = requests.select("*", salt)
+    asked = requests.groupBy(F.col(file_key).alias("_file")).agg(
+        F.least(F.lit(n), F.ceil(F.count(F.lit(1)) / WORK_PER_BODY)).alias("_salts"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in work]), F.col("_salts")).alias("_salt")
+    req = (requests.join(broadcast_if_small(asked, BUCKETS_BROADCAST_ROWS), F.col(file_key) == F.col("_file"))
+           .select(*[requests[c] for c in requests.columns], salt))
     buckets = req.select(file_key, "_salt").distinct()
     bodies = files.join(broadcast_if_small(buckets, BUCKETS_BROADCAST_ROWS), file_key)
     left = req.repartition(n, F.col(file_key), F.col("_salt"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docintake.kernels import DecodeError, png, raster
+from docintake.kernels import png, raster
 from docintake.kernels import pdf as K
 from docintake.operators.arrow import map_rows
 from docintake.operators.common import broadcast_if_small, materialize_to, number_rows, spread
@@ -62,7 +62,7 @@ def _k_intake(row, state, dpi: int, limit: int):
         return out
     try:
         mode, px = decode_bytes(content)
-    except DecodeError:
+    except Exception:  # whatever a damaged image raises, the file is a row
         return [result(1, "error")]
     h, w = px.shape[:2]
     if w > limit:
@@ -86,7 +86,8 @@ def intake_folder(spark: SparkSession, root: str, out: str, dpi: int = 300, limi
     The result is stored under ``out/table`` and returned read back.
     """
     listing = scan_files_recursive(spark, root, content=True)
-    numbers = number_rows(listing.select("path"), "path", "doc_no", start=1)
+    names = scan_files_recursive(spark, root)  # listed without content, so numbering reads no file
+    numbers = number_rows(names.select("path"), "path", "doc_no", start=1)
     numbered = listing.join(broadcast_if_small(numbers, NUMBERS_BROADCAST_ROWS), "path")
     stored = materialize_to(render_numbered(numbered, dpi, limit), f"{out}/table")
     # Names are docNN_pagM.png: numbers are gap-free per path and pages count within a

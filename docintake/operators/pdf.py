@@ -27,8 +27,8 @@ from docintake.schemas import IMAGE
 
 DEFAULT_DPI = 300
 EPS = 0.001
-# Largest raster one request may produce; beyond it the row is an error, not an executor crash.
-MAX_PIXELS = 400_000_000
+# Bytes that Spark can hold in one value; a larger raw raster stops the job with a message.
+MAX_VALUE_BYTES = (1 << 31) - 16
 
 L, I, S, B, D = T.LongType(), T.IntegerType(), T.StringType(), T.BinaryType(), T.DoubleType()
 
@@ -83,6 +83,21 @@ def page_pixels(state: dict, file_id, doc, index: int):
     raise value
 
 
+def _page_text(doc, page, reading_order: bool = False) -> str | None:
+    """Text of a page, or None if its drawing instructions cannot be read; other pages are not affected."""
+    try:
+        return K.page_text(doc, page, reading_order=reading_order)
+    except Exception:
+        return None
+
+
+def _raster(px, w: int, h: int) -> dict:
+    """An RGB raster as a value of the image type."""
+    if px.nbytes > MAX_VALUE_BYTES:
+        raise ValueError(f"a raw raster of {w} x {h} pixels exceeds the 2 GiB a value can hold; render it as PNG")
+    return {"width": w, "height": h, "mode": "RGB", "data": px.tobytes()}
+
+
 def _k_document(row, state, text: bool, sorted_text: bool):
     status, doc = open_document(state, row["file_id"], row["content"])
     out = {"file_id": row["file_id"], "path": row.get("path"), "status": status, "page_count": None,
@@ -94,8 +109,8 @@ def _k_document(row, state, text: bool, sorted_text: bool):
         for i, p in enumerate(doc.pages):
             pages.append({
                 "page_index": i, "width_pt": p.width, "height_pt": p.height,
-                "text": K.page_text(doc, p) if text else None,
-                "sorted_text": K.page_text(doc, p, reading_order=True) if sorted_text else None,
+                "text": _page_text(doc, p) if text else None,
+                "sorted_text": _page_text(doc, p, reading_order=True) if sorted_text else None,
             })
         out.update(page_count=len(doc.pages), metadata=list(doc.info().items()), pages=pages)
     except DecodeError:
@@ -131,13 +146,13 @@ def _render(state, fid, doc, idx: int, zoom: float, clip):
     if r <= l or b <= t:
         return "error", None, None, None
     x0, y0, w, h = region_size(l, t, r, b, zoom)
-    if w <= 0 or h <= 0 or w * h > MAX_PIXELS:
+    if w <= 0 or h <= 0:
         return "error", None, None, None
     try:
         px = page_pixels(state, fid, doc, idx)
     except Unsupported:
         return "unsupported", None, None, None
-    except DecodeError:
+    except Exception:  # whatever a damaged image raises, the page is a row
         return "error", None, None, None
     return "ok", K.render_region(px, page.width, page.height, zoom, x0, y0, w, h), w, h
 
@@ -162,8 +177,7 @@ def _k_render_zoom(row, state, as_png: bool):
             if as_png:
                 r.update(dpi=72 * z, name=f"{row['stem']}_zoom{z}.png", png=png.encode(px, "RGB") if px is not None else None)
             else:
-                r["image"] = ({"width": w, "height": h, "mode": "RGB", "data": px.tobytes()}
-                              if px is not None else None)
+                r["image"] = _raster(px, w, h) if px is not None else None
             out.append(r)
     return out
 
@@ -181,8 +195,7 @@ def _k_render_dpi(row, state):
         if status == "ok" and d > 0:
             st, px, w, h = _render(state, fid, doc, idx, d / 72.0, None)
         out.append({"request_id": row["request_id"], "page_index": idx, "dpi": d, "status": st, "width": w,
-                    "height": h, "image": ({"width": w, "height": h, "mode": "RGB", "data": px.tobytes()}
-                                           if px is not None else None)})
+                    "height": h, "image": _raster(px, w, h) if px is not None else None})
     return out
 
 
@@ -199,7 +212,7 @@ def _k_ocr_queue(row, state, dpi: int):
         return []
     out = []
     for idx, page in enumerate(doc.pages):
-        if K.page_text(doc, page).strip(TX.WS):
+        if (_page_text(doc, page) or "").strip(TX.WS):
             continue
         st, px = page_at_dpi(state, fid, doc, idx, dpi)
         r = {"file_id": fid, "page_index": idx, "status": st, "width": None, "height": None,

@@ -10,34 +10,29 @@ case-sensitive (``B.PDF`` does not match ``*.pdf``).
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
 from docintake.functions.text import strip_ws
-from docintake.operators.arrow import map_rows
+from docintake.session import ship_package
 
 DOCUMENT_PATTERN = "*.{pdf,jpg,jpeg,png}"
 DOCUMENT_SUFFIXES = (".pdf", ".jpg", ".jpeg", ".png")
-_EPOCH = datetime(1970, 1, 1)
 
 
-def _k_mtime(row, state):
-    """The row with its modification time at the file system's full resolution (local paths)."""
-    p = row["path"]
-    local = p[5:] if p.startswith("file:") else (p if p.startswith("/") else None)
-    t = row["modification_time"]
-    if local is not None:
+def _modified(paths_: pd.Series) -> pd.Series:
+    """Microseconds since 1970 of each file's last change, null where the path is not local."""
+    def of(path: str) -> int | None:
+        local = path.removeprefix("file:")
         try:
-            ns = os.stat(local).st_mtime_ns
-            t = _EPOCH + timedelta(microseconds=ns // 1000)
+            return os.stat(local).st_mtime_ns // 1000 if local.startswith("/") else None
         except OSError:
-            pass
-    out = dict(row)
-    out["modification_time"] = t
-    return [out]
+            return None
+
+    return paths_.map(of).astype("Int64")
 
 
 def _listing(spark: SparkSession, folder: str, pattern: str | None, recursive: bool, content: bool) -> DataFrame:
@@ -59,9 +54,14 @@ def _listing(spark: SparkSession, folder: str, pattern: str | None, recursive: b
 def exact_mtimes(listing: DataFrame) -> DataFrame:
     """Replace listed modification times (milliseconds) by the file system's microseconds.
 
-    A pass-through on each listing partition, so no join and no shuffle.
+    Only paths go to Python, file bodies stay where they are, and the step
+    disappears from plans that do not use the time.
     """
-    return map_rows(listing, _k_mtime, listing.schema)
+    ship_package(listing.sparkSession)
+    found = F.timestamp_micros(F.pandas_udf(_modified, "long")("path"))
+    tz = listing.sparkSession.conf.get("spark.sql.session.timeZone")
+    exact = F.convert_timezone(F.lit(tz), F.lit("UTC"), found.cast("timestamp_ntz"))
+    return listing.withColumn("modification_time", F.coalesce(exact, "modification_time"))
 
 
 def scan_files(spark: SparkSession, root: str, folder: str, pattern: str, content: bool = True) -> DataFrame:

@@ -14,8 +14,9 @@ from docintake.operators import text as text_ops
 from docintake.sources.files import DOCUMENT_PATTERN, DOCUMENT_SUFFIXES
 
 
-# How much older than the newest file an arriving file may be and still be taken.
-MAX_FILE_AGE = "3650d"
+# How much older than the newest file an arriving file may be and still be taken: a century, so none
+# is too old.  The source remembers every path for as long; watch one folder per delivery day to bound that.
+MAX_FILE_AGE = "36500d"
 
 # Fixed schema of Spark's binaryFile source, required for a streaming read.
 BINARY_FILE = T.StructType([
@@ -46,7 +47,7 @@ def text_outcome_stream(spark: SparkSession, source: str, max_files: int | None
     Stateless, so an outcome never depends on arrival order and late rows
     need no watermark.
     """
-    reader = spark.readStream.schema(schemas.TEXT_BATCHES)
+    reader = spark.readStream.schema(schemas.TEXT_BATCHES).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return text_ops.text_outcomes(reader.parquet(source))
@@ -61,7 +62,7 @@ def run_text_intake(spark: SparkSession, source: str, sink: str, checkpoint: str
 def record_outcome_stream(spark: SparkSession, source: str, routes: DataFrame,
                           max_files: int | None = None) -> DataFrame:
     """Outcomes of records arriving as Parquet files, joined to the static route table."""
-    reader = spark.readStream.schema(schemas.DOC_RECORDS)
+    reader = spark.readStream.schema(schemas.DOC_RECORDS).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     outcomes = record_ops.record_outcomes(reader.parquet(source), routes)

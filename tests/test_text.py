@@ -8,9 +8,9 @@ from docintake.plans import texts as plans
 
 # Made-up texts for the test: blanks of several kinds, case, inner spaces, non-ASCII.
 CASES = [
-    (1, "Fattura 01", "ok", "FATTURA 01"),
-    (2, "  ", "empty", None),
-    (3, "Fattura 02", "ok", "FATTURA 02"),
+    (1, "Bolla di reso n. 7", "ok", "BOLLA DI RESO N. 7"),
+    (2, "\n \t", "empty", None),
+    (3, "saldo: 12,50", "ok", "SALDO: 12,50"),
     (4, None, "error", None),
     (5, "", "empty", None),
     (6, "\t", "empty", None),
@@ -48,8 +48,8 @@ def test_content_never_has_outer_white_space(spark):
 
 
 def test_filter_contains(spark):
-    df = spark.createDataFrame([(f,) for f in ["apple", "banana", "cherry", "kiwi", "mango", None]], "text string")
-    assert sorted(r.text for r in ops.filter_contains(df, "a").collect()) == ["apple", "banana", "mango"]
+    df = spark.createDataFrame([(f,) for f in ["saldo", "bolla", "conto", "resi", "marca", None]], "text string")
+    assert sorted(r.text for r in ops.filter_contains(df, "a").collect()) == ["bolla", "marca", "saldo"]
 
 
 @pytest.mark.parametrize("base", BASES)
