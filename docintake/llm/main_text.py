@@ -25,7 +25,7 @@ PAGES = 200
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>", re.S)
+    r"|<(/?)([a-zA-Z][^\s/>]*+)(?=([^>]*+))(?:(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|itemprop|style|aria-hidden|hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 
 # Elements whose content is no markup, up to their end tag.

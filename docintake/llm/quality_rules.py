@@ -4,7 +4,7 @@ Each measure of a text is one SQL expression and each rule a condition over
 measures.  A rule's cost and its share of rejections are taken from a sample,
 and the rules become the branches of one CASE expression in the order of
 rejections per cost.  Spark evaluates branches in turn and stops at the first
-that holds, so most bad texts never reach the expensive rules.  The order
+that holds, so most bad texts never reach the later rules.  The order
 changes the work, never the verdict: a text is kept if no rule rejects it.
 """
 
@@ -93,37 +93,31 @@ def order_rules(docs: DataFrame, rules: tuple[str, ...], sample_rows: int = SAMP
     worth = {}
     for rule in rules:
         start = time.perf_counter()
-        rejected = measure(sample, *_measures_of(rule)).where(RULES[rule]).count()
+        # Counted rather than filtered: Spark moves a filter below the measures and repeats their work in it.
+        rejected = measure(sample, *_measures_of(rule)).agg(F.count_if(F.expr(RULES[rule]))).first()[0]
         worth[rule] = rejected / (time.perf_counter() - start)
     return sorted(rules, key=lambda r: -worth[r])
 
 
-def cascade(order: list[str], measured: bool = False) -> str:
-    """SQL for the first rule of ``order`` that rejects a text, else null.
-
-    Unless the measures are columns already, every branch holds the work for
-    its own measures, so those that only later rules need are not computed for
-    texts rejected before.
-    """
-    def inlined(condition: str) -> str:
-        # A measure is bound to its name as the variable of a one-element transform, so it is computed once.
-        for name in reversed(MEASURES):
-            if re.search(rf"\b{name}\b", condition):
-                condition = f"element_at(transform(array({MEASURES[name]}), {name} -> ({condition})), 1)"
-        return condition
-
-    branches = " ".join(f"when {RULES[r] if measured else inlined(RULES[r])} then '{r}'" for r in order)
+def cascade(order: list[str]) -> str:
+    """SQL over measured columns for the first rule of ``order`` that rejects a text, else null."""
+    branches = " ".join(f"when {RULES[r]} then '{r}'" for r in order)
     return f"case {branches} end" if order else "cast(null as string)"
 
 
 def apply_rules(docs: DataFrame, rules: tuple[str, ...] = tuple(RULES)) -> DataFrame:
     """``docs`` with ``rejected_by``: a rule that rejects the text, or null if all accept it.
 
+    Write the result before filtering on it, or Spark measures texts again inside the filter.
+
     - A null, empty or blank text has no words and is rejected by ``few_words``.
     - Of several rules that reject a text, the one asked first is named.
-    - Other columns pass unchanged; an earlier ``rejected_by`` is replaced.
+    - Other columns pass unchanged, except those named like a measure or ``rejected_by``, which are left out.
     """
-    return docs.withColumn("rejected_by", F.expr(cascade(order_rules(docs, rules))))
+    needed = dict.fromkeys(m for r in rules for m in _measures_of(r))
+    others = [c for c in docs.columns if c not in MEASURES and c != "rejected_by"]
+    return measure(docs, *needed).select(
+        *[F.col(f"`{c}`") for c in others], F.expr(cascade(order_rules(docs, rules))).alias("rejected_by"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -134,4 +128,4 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     failed = " or ".join(f"({RULES[r]})" for r in BASE_RULES)
     return (measure(docs, *shown, "n_capitals", "n_lines").withColumn("base_failed", F.expr(failed))
             .select("doc_id", *shown, "base_failed",
-                    F.expr(f"not base_failed and ({cascade(order, measured=True)}) is null").alias("kept")))
+                    F.expr(f"not base_failed and ({cascade(order)}) is null").alias("kept")))
