@@ -13,7 +13,7 @@ Catalyst cannot push them through it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,13 +46,14 @@ def _size(row: dict) -> int:
 
 
 def _run(batches: Iterator[pa.RecordBatch], kernel: Callable, schema: pa.Schema,
-         state: dict) -> Iterator[pa.RecordBatch]:
+         state: dict, carry: tuple[str, ...] = ()) -> Iterator[pa.RecordBatch]:
     out: list[dict] = []
     size = 0
     for batch in batches:
         for start in range(0, batch.num_rows, ROW_CHUNK):
             for row in batch.slice(start, ROW_CHUNK).to_pylist():
                 for result in kernel(row, state):
+                    result.update({c: row[c] for c in carry})
                     out.append(result)
                     size += _size(result)
                     if len(out) >= MAX_BATCH_ROWS or size >= MAX_BATCH_BYTES:
@@ -62,8 +63,14 @@ def _run(batches: Iterator[pa.RecordBatch], kernel: Callable, schema: pa.Schema,
         yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
-def map_rows(df: DataFrame, kernel: Callable[[dict, dict], list[dict]], schema: T.StructType) -> DataFrame:
-    """Apply ``kernel(row, state)`` to every row; ``state`` is a per-task dict for caches."""
+def map_rows(df: DataFrame, kernel: Callable[[dict, dict], Iterable[dict]], schema: T.StructType,
+             carry: tuple[str, ...] = ()) -> DataFrame:
+    """Apply ``kernel(row, state)`` to every row; ``state`` is a per-task dict for caches.
+
+    A kernel that yields its rows has only one of them in memory at a time.
+    The columns ``carry`` of the input follow each row that comes from it.
+    """
+    schema = T.StructType([*schema, *[df.schema[c] for c in carry]])
     spark = df.sparkSession
     ship_package(spark)
     if spark.conf.get(INPUT_BATCH_KEY, None) is None:
@@ -71,7 +78,7 @@ def map_rows(df: DataFrame, kernel: Callable[[dict, dict], list[dict]], schema:
     arrow_schema = to_arrow_schema(schema, timestamp_utc=False)
 
     def run(batches):
-        return _run(batches, kernel, arrow_schema, {})
+        return _run(batches, kernel, arrow_schema, {}, carry)
 
     return df.mapInArrow(run, schema)
 

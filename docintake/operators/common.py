@@ -102,7 +102,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Pixel and PDF steps cost CPU per row, not per byte, so a small input that
     Spark would read as one split must still be spread over every core.  An
     input that already has enough partitions is left as it is, so large scans
-    are not shuffled for nothing.
+    are not shuffled for nothing.  ``df`` is a scan, filtered or projected at
+    most, so asking for its partitions starts no job.
     """
     n = parallelism(df.sparkSession)
     if df.rdd.getNumPartitions() >= n:
@@ -148,24 +149,32 @@ def join_files_spread(requests: DataFrame, files: DataFrame, file_key: str = "fi
             .sortWithinPartitions(file_key, *work))
 
 
+# Requests that travel with one copy of a unit of work; a unit asked for more often is computed once per so many.
+REQUESTS_PER_UNIT = 1_000
+
+
 def per_distinct_work(requests: DataFrame, files: DataFrame, work: tuple[str, ...],
                       compute: Callable[[DataFrame], DataFrame], file_key: str = "file_id") -> DataFrame:
     """Compute once per distinct (file, ``work``) and give each result to every request asking for it.
 
     Many requests may ask the same of one file (the same zoom of a popular
-    photo).  The distinct units, a pre-aggregation over ids and parameters,
-    are joined to the file bodies and handed to ``compute``, which returns
-    one or more rows per unit carrying ``file_key`` and the ``work`` columns.
-    Those rows are joined back to the requests on the unit (NULL-safe), an
-    ordinary join whose hot keys Spark's adaptive execution splits, so no
-    task holds all requests of a hot unit and no result is computed twice.
+    photo).  They are grouped into units of work over ids and parameters
+    alone; each unit carries its requests as the array ``asked``, in lists of
+    bounded length.  The units meet the file bodies and go to ``compute``,
+    which returns one or more rows per unit and passes ``asked`` on.  Results
+    are then handed to their requests within the task that made them, so no
+    computed image is ever shuffled.
     """
-    units = requests.select(file_key, *work).distinct()
+    unit = (file_key, *work)
+    others = [c for c in requests.columns if c not in unit]
+    popular = (requests.groupBy(*[F.col(c).alias(f"_{c}") for c in unit])
+               .agg(F.ceil(F.count(F.lit(1)) / REQUESTS_PER_UNIT).alias("_lists")).where("_lists > 1"))
+    same = F.lit(True)
+    for c in unit:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    listed = requests.join(broadcast_if_small(popular), same, "left").withColumn(
+        "_list", F.pmod(F.xxhash64(*others), F.coalesce("_lists", F.lit(1))))
+    units = listed.groupBy(*unit, "_list").agg(F.collect_list(F.struct(*others)).alias("asked")).drop("_list")
     results = compute(join_files_spread(units, files, file_key=file_key, work=work))
-    keys = (file_key, *work)
-    res = results.select(*[F.col(c).alias(f"_unit_{c}") for c in keys],
-                         *[F.col(c) for c in results.columns if c not in keys])
-    cond = F.col(file_key) == F.col(f"_unit_{file_key}")
-    for c in work:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_unit_{c}"))
-    return requests.join(res, cond).drop(*[f"_unit_{c}" for c in keys])
+    return (results.withColumn("_request", F.explode("asked"))
+            .select("_request.*", *[c for c in results.columns if c != "asked"]))

@@ -307,9 +307,9 @@ def upscale(requests: DataFrame, files: DataFrame) -> DataFrame:
     r = requests.select("request_id", "file_id", F.explode(F.array_distinct("zooms")).alias("zoom"))
 
     def compute(joined: DataFrame) -> DataFrame:
-        return map_rows(joined.select("file_id", "content", "zoom"), _k_upscale,
+        return map_rows(joined.select("file_id", "content", "zoom", "asked"), _k_upscale,
                         _schema(("file_id", L), ("zoom", I), ("status", S), ("width", I), ("height", I),
-                                ("image", IMAGE)))
+                                ("image", IMAGE)), carry=("asked",))
 
     return per_distinct_work(r, _bodies(files), ("zoom",), compute).select(
         "request_id", "zoom", "status", "width", "height", "image")
@@ -328,9 +328,9 @@ def fit_width(requests: DataFrame, files: DataFrame) -> DataFrame:
     r = requests.select("request_id", "file_id", "max_width")
 
     def compute(joined: DataFrame) -> DataFrame:
-        return map_rows(joined.select("file_id", "content", "max_width"), _k_fit_width,
+        return map_rows(joined.select("file_id", "content", "max_width", "asked"), _k_fit_width,
                         _schema(("file_id", L), ("max_width", I), ("shrink_only", BOOL), ("status", S),
-                                ("width", I), ("height", I), ("image", IMAGE)))
+                                ("width", I), ("height", I), ("image", IMAGE)), carry=("asked",))
 
     return per_distinct_work(r, _bodies(files), ("max_width",), compute).select(
         "request_id", "shrink_only", "status", "width", "height", "image")
@@ -342,11 +342,11 @@ def fit_width_png(requests: DataFrame, files: DataFrame, suffix: str = "_ottimiz
     r = requests.select("request_id", "file_id", "max_width")
 
     def compute(joined: DataFrame) -> DataFrame:
-        named = joined.select("file_id", "content", "max_width",
+        named = joined.select("file_id", "content", "max_width", "asked",
                               F.concat(paths.stem("path"), F.lit(suffix)).alias("name"))
         return map_rows(named, _k_fit_width_png,
                         _schema(("file_id", L), ("max_width", I), ("status", S), ("width", I), ("height", I),
-                                ("name", S), ("png", B)))
+                                ("name", S), ("png", B)), carry=("asked",))
 
     return per_distinct_work(r, _bodies(files), ("max_width",), compute).select(
         "request_id", "status", "width", "height", "name", "png")
@@ -376,10 +376,10 @@ def gray_zoom(requests: DataFrame, files: DataFrame, zooms: list[int] | None = N
 
     def compute(joined: DataFrame) -> DataFrame:
         named = joined.select(
-            "file_id", *work, "content",
+            "file_id", *work, "content", "asked",
             F.concat(paths.stem("path"), F.lit("_zoom_"), F.col("zoom").cast("string"),
                      F.lit(ZOOM_SUFFIX)).alias("name"))
-        return map_rows(named, _k_gray_zoom, _schema(*fields))
+        return map_rows(named, _k_gray_zoom, _schema(*fields), carry=("asked",))
 
     return per_distinct_work(r, _bodies(files), work, compute).select(
         "request_id", *[n for n, _ in fields if n not in ("file_id", "box")])

@@ -54,29 +54,30 @@ def _k_intake(row, state, dpi: int, limit: int):
     if content[:5] == K.MAGIC:
         status, doc = open_document(state, path, content)
         if status != "ok":
-            return [result(1, "error")]
-        out = []
+            yield result(1, "error")
+            return
         for idx in range(len(doc.pages)):
             st, px = page_at_dpi(state, path, doc, idx, dpi)
-            out.append(result(idx + 1, st, px if st == "ok" else None))
-        return out
+            yield result(idx + 1, st, px if st == "ok" else None)
+        return
     try:
         mode, px = decode_bytes(content)
     except Exception:  # whatever a damaged image raises, the file is a row
-        return [result(1, "error")]
+        yield result(1, "error")
+        return
     h, w = px.shape[:2]
     if w > limit:
         nw, nh = raster.fit_width_size(w, h, limit)
         if nh <= 0:
-            return [result(1, "error")]
+            yield result(1, "error")
+            return
         px = raster.resize(px, nw, nh)
-    return [result(1, "ok", px, mode)]
+    yield result(1, "ok", px, mode)
 
 
 def render_numbered(numbered_files: DataFrame, dpi: int = 300, limit: int = 2000) -> DataFrame:
     """Rows (path, doc_no, content) to one named PNG row per PDF page or image file."""
-    return map_rows(spread(numbered_files.select("path", "doc_no", "content"), "path"),
-                    partial(_k_intake, dpi=dpi, limit=limit), RESULT)
+    return map_rows(numbered_files.select("path", "doc_no", "content"), partial(_k_intake, dpi=dpi, limit=limit), RESULT)
 
 
 def intake_folder(spark: SparkSession, root: str, out: str, dpi: int = 300, limit: int = 2000) -> DataFrame:
@@ -85,7 +86,7 @@ def intake_folder(spark: SparkSession, root: str, out: str, dpi: int = 300, limi
     ``out`` must lie outside ``root`` so that a rerun never lists its own output.
     The result is stored under ``out/table`` and returned read back.
     """
-    listing = scan_files_recursive(spark, root, content=True)
+    listing = spread(scan_files_recursive(spark, root, content=True).select("path", "content"), "path")
     names = scan_files_recursive(spark, root)  # listed without content, so numbering reads no file
     numbers = number_rows(names.select("path"), "path", "doc_no", start=1)
     numbered = listing.join(broadcast_if_small(numbers, NUMBERS_BROADCAST_ROWS), "path")

@@ -165,7 +165,6 @@ def _k_render_zoom(row, state, as_png: bool):
     if row["content"][:5] == K.MAGIC:
         status, doc = open_document(state, fid, row["content"])
     pages = _selected_pages(doc, row["page_index"]) if status == "ok" else [row["page_index"]]
-    out = []
     for idx in pages:
         for z in zooms:
             if status == "ok":
@@ -178,8 +177,7 @@ def _k_render_zoom(row, state, as_png: bool):
                 r.update(dpi=72 * z, name=f"{row['stem']}_zoom{z}.png", png=png.encode(px, "RGB") if px is not None else None)
             else:
                 r["image"] = _raster(px, w, h) if px is not None else None
-            out.append(r)
-    return out
+            yield r
 
 
 def _k_render_dpi(row, state):
@@ -189,14 +187,12 @@ def _k_render_dpi(row, state):
     if row["content"][:5] == K.MAGIC:
         status, doc = open_document(state, fid, row["content"])
     pages = _selected_pages(doc, row["page_index"]) if status == "ok" else [row["page_index"]]
-    out = []
     for idx in pages:
         st, px, w, h = ("error", None, None, None)
         if status == "ok" and d > 0:
             st, px, w, h = _render(state, fid, doc, idx, d / 72.0, None)
-        out.append({"request_id": row["request_id"], "page_index": idx, "dpi": d, "status": st, "width": w,
-                    "height": h, "image": _raster(px, w, h) if px is not None else None})
-    return out
+        yield {"request_id": row["request_id"], "page_index": idx, "dpi": d, "status": st, "width": w,
+               "height": h, "image": _raster(px, w, h) if px is not None else None}
 
 
 def page_at_dpi(state, fid, doc, idx: int, dpi: int):
@@ -209,8 +205,7 @@ def _k_ocr_queue(row, state, dpi: int):
     fid = row["file_id"]
     status, doc = open_document(state, fid, row["content"])
     if status != "ok":
-        return []
-    out = []
+        return
     for idx, page in enumerate(doc.pages):
         if (_page_text(doc, page) or "").strip(TX.WS):
             continue
@@ -220,8 +215,7 @@ def _k_ocr_queue(row, state, dpi: int):
         if st == "ok":
             grey = raster.grayscale(px)
             r.update(width=grey.shape[1], height=grey.shape[0], png=png.encode(grey, "L"))
-        out.append(r)
-    return out
+        yield r
 
 
 def _k_cleanup(row, state, dpi: int):
@@ -230,8 +224,7 @@ def _k_cleanup(row, state, dpi: int):
     fid = row["file_id"]
     status, doc = open_document(state, fid, row["content"])
     if status != "ok":
-        return []
-    out = []
+        return
     for idx in range(len(doc.pages)):
         st, px = page_at_dpi(state, fid, doc, idx, dpi)
         if st == "unsupported":
@@ -242,8 +235,7 @@ def _k_cleanup(row, state, dpi: int):
             page, t, angle = cleanup.clean(raster.luma(px))
             r.update(threshold=t, skew_degrees=angle, width=page.shape[1], height=page.shape[0],
                      png=png.encode(page[:, :, None], "L"))
-        out.append(r)
-    return out
+        yield r
 
 
 STAGES = ("rotated", "cropped", "zoom_2", "zoom_4")

@@ -1,5 +1,6 @@
 import os
 import re
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -98,6 +99,39 @@ def test_file_sink_never_replaces_other_bytes(spark, tmp_path):
     assert (out / "1.png").read_bytes() == b"kept"
 
 
+def test_failed_staging_leaves_no_file(spark, tmp_path):
+    out = tmp_path / "out"
+    df = spark.createDataFrame([(f"{i}.png", b"data") for i in range(20)] + [("../up.png", b"bad")],
+                               "name string, data binary")
+    with pytest.raises(Exception):
+        write_files(df.repartitionByRange(4, "name"), str(out))
+    assert list(out.iterdir()) == []
+    assert not (tmp_path / "up.png").exists()
+
+
+def test_remote_folder_is_refused_before_anything_is_made(spark, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    df = spark.createDataFrame([("1.png", b"one")], "name string, data binary")
+    with pytest.raises(ValueError):
+        write_files(df, "hdfs://name/out")
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_text_stream_takes_files_of_any_age(spark, tmp_path):
+    source, sink, ckpt = (str(tmp_path / n) for n in ("source", "sink", "ckpt"))
+    for wave, days in enumerate((0, 30, 20 * 365)):
+        row = [(wave, 0, wave, 1, None, "made-up text")]
+        spark.createDataFrame(row, "doc_id long, batch_id long, position int, source_id long, "
+                                   "received_at timestamp_ntz, text string").coalesce(1).write.mode("append").parquet(source)
+        for name in os.listdir(source):
+            path = os.path.join(source, name)
+            if days and os.path.getmtime(path) > time.time() - 86_400 and name not in seen:
+                os.utime(path, (time.time() - days * 86_400,) * 2)
+        seen = set(os.listdir(source))
+        jobs.run_text_intake(spark, source, sink, ckpt)
+    assert sorted(r.doc_id for r in spark.read.parquet(sink).collect()) == [0, 1, 2]
+
+
 def test_text_stream_survives_restarts(spark, tmp_path):
     source, sink, ckpt = (str(tmp_path / n) for n in ("source", "sink", "ckpt"))
     rows = [(i, i // 3, i % 3, 1, None, t) for i, t in enumerate([" a ", None, "", "b", "\tc", "d"] * 5)]

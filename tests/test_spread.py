@@ -5,7 +5,7 @@ from collections import defaultdict
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from docintake.operators.common import join_files_spread, parallelism, per_distinct_work
+from docintake.operators.common import REQUESTS_PER_UNIT, join_files_spread, parallelism, per_distinct_work
 
 # Made-up files and requests: one hot file holds a third of all requests,
 # one request names a file that does not exist, zooms repeat.
@@ -79,9 +79,10 @@ def test_each_unit_computed_once_and_given_to_every_request(spark):
         def count(batches):
             for b in batches:
                 seen.add(b.num_rows)
-                yield b.select(["file_id", "zoom"]).append_column(
+                yield b.select(["file_id", "zoom", "asked"]).append_column(
                     "size", pc.binary_length(b.column("content")))
-        return joined.mapInArrow(count, "file_id long, zoom int, size int")
+        return joined.select("file_id", "zoom", "asked", "content").mapInArrow(
+            count, "file_id long, zoom int, asked array<struct<request_id: long>>, size int")
 
     out = per_distinct_work(reqs, files, ("zoom",), compute)
     got = sorted((r.request_id, r.zoom, r.size) for r in out.collect())
@@ -90,3 +91,21 @@ def test_each_unit_computed_once_and_given_to_every_request(spark):
     assert got == want
     units = {(fid, z) for _, fid, z in rows if fid in bodies}
     assert seen.value == len(units)
+
+
+def test_popular_unit_travels_in_bounded_lists_and_results_are_not_shuffled(spark):
+    files = spark.createDataFrame(FILES, "file_id long, content binary")
+    reqs = spark.range(5 * REQUESTS_PER_UNIT).select(
+        F.col("id").alias("request_id"), F.lit(HOT).cast("long").alias("file_id"), F.lit(2).alias("zoom"))
+    longest = []
+
+    def compute(joined):
+        longest.append(joined.agg(F.max(F.size("asked"))).first()[0])
+        return joined.select("file_id", "zoom", "asked", F.md5("content").alias("image"))
+
+    out = per_distinct_work(reqs, files, ("zoom",), compute)
+    assert out.select("request_id").distinct().count() == out.count() == 5 * REQUESTS_PER_UNIT
+    assert longest[0] < 2 * REQUESTS_PER_UNIT
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Explode and projections stand above the join; no exchange comes after the result is computed.
+    assert "Exchange" not in plan[:plan.index("Join")]
