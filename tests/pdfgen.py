@@ -38,9 +38,9 @@ def stream(data: bytes, extra: bytes = b"", flate: bool = True) -> bytes:
 
 
 def text_pdf(pages: list[list[tuple[float, float, bytes]]], info: dict[str, bytes] | None = None,
-             nested: bool = False, size=(595, 842), encrypt: bool = False) -> bytes:
-    """One Tj per (x, y, text), in the order given, on each page."""
-    objs: dict[int, bytes] = {1: b"<< /Type /Catalog /Pages 2 0 R >>",
+             nested: bool = False, size=(595, 842), encrypt: bool = False, catalog: bytes = b"") -> bytes:
+    """One Tj per (x, y, text), in the order given, on each page; ``catalog`` adds entries to the catalog."""
+    objs: dict[int, bytes] = {1: b"<< /Type /Catalog /Pages 2 0 R " + catalog + b" >>",
                               3: b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>"}
     kids = []
     n = 10

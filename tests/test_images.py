@@ -84,3 +84,12 @@ def test_one_python_pass_per_job(spark):
     df = ops.gray_zoom(read_table(spark, SF, "render_requests"), read_table(spark, SF, "inbox_files"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert text.count("MapInArrow") == 1 and plan is None
+
+
+def test_grey_jpeg_is_decoded_as_rgb(spark):
+    jvm = spark._jvm
+    grey = jvm.java.awt.image.BufferedImage(9, 5, jvm.java.awt.image.BufferedImage.TYPE_BYTE_GRAY)
+    out = jvm.java.io.ByteArrayOutputStream()
+    assert jvm.javax.imageio.ImageIO.write(grey, "jpg", out)
+    mode, px = ops.decode_bytes(bytes(out.toByteArray()))
+    assert (mode, px.shape) == ("RGB", (5, 9, 3))

@@ -46,6 +46,21 @@ def test_failures():
         doc.full_page_image(doc.pages[0])
 
 
+def test_null_in_an_array_is_not_the_end_of_the_file():
+    pdf = pdfgen.text_pdf([LINES], catalog=b"/OpenAction [10 0 R /XYZ null null 0]")
+    assert len(K.Document(pdf).pages) == 1
+
+
+def test_page_with_unreadable_text_keeps_the_others(spark):
+    # The second page claims a compression that the reader does not know; made up for the test.
+    pdf = pdfgen.text_pdf([LINES, LINES[:2], LINES])
+    parts = pdf.split(b"/FlateDecode")
+    pdf = b"/FlateDecode".join(parts[:2]) + b"/LZWDecode  " + b"/FlateDecode".join(parts[2:])
+    row = ops.documents(files_df(spark, [pdf])).first()
+    assert (row.status, row.page_count) == ("ok", 3)
+    assert [p.text is None for p in row.pages] == [False, True, False]
+
+
 def test_document_rows(spark):
     blobs = [pdfgen.text_pdf(THREE_PAGES, INFO), pdfgen.text_pdf([LINES], encrypt=True), b"%PDF-1.4 cut",
              pdfgen.scan_pdf([pdfgen.pattern(40, 30)], [(40, 30)]), pdfgen.text_pdf([], None)]

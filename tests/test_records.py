@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import BASES, assert_matches_sql
+from docintake.functions.money import parse_amount
 from docintake.operators import records as ops
 from docintake.plans import records as plans
 
@@ -78,3 +79,8 @@ def test_first_failure_wins(recs, routes):
 ])
 def test_jobs_match_sql(spark, base, job, sql):
     assert_matches_sql(job(spark, base), base, sql)
+
+
+def test_amount_with_a_line_feed_is_no_plain_amount(spark):
+    df = spark.createDataFrame([("12",), ("12\n",), (" 12 ",)], "raw string")
+    assert [r[0] is None for r in df.select(parse_amount("raw")).collect()] == [False, True, False]
