@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docintake.llm.kneser_ney import SHARED, _symbols, fit_models, symbol_table
 from docintake.llm.main_text import main_text
-from docintake.llm.tasks import map_batches, read
+from docintake.llm.tasks import hashed_sample, map_batches, read
 from docintake.llm.words import chunks, utf8
 from docintake.operators.common import materialize
 
@@ -48,8 +48,8 @@ def page_languages(pages: DataFrame, known: DataFrame, known_texts: int = KNOWN_
     - Repeated rows count as pages.  Without known texts, lang is null for all pages.
     - An empty table gives an empty result; further columns are ignored.
     """
-    chosen = materialize(known.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(known_texts), "page_language")
+    chosen = materialize(hashed_sample(known.where("lang is not null").select("doc_id", "lang", "text"), "doc_id", known_texts),
+                         "page_language")
     table = symbol_table(chosen)
     models = fit_models(chosen, table)
     langs = sorted(m for m in models if m != SHARED)

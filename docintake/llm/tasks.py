@@ -21,6 +21,19 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def hashed_sample(df: DataFrame, key: str, most: int, rows: int | None = None) -> DataFrame:
+    """At most ``most`` rows of ``df``: those whose ``key`` hashes lowest, the same ones on every run.
+
+    Rows that cannot be among them are left out by their hash alone, with room
+    for twice as many, so the rows that are sorted do not grow with the table.
+    ``rows`` is the number of rows of ``df``, counted here if not given.
+    """
+    rows = df.count() if rows is None else rows
+    if rows > 2 * most:
+        df = df.where(F.xxhash64(key) < F.lit((2 * most << 64) // rows - (1 << 63)))
+    return df.orderBy(F.xxhash64(key), key).limit(most)
+
+
 def map_batches(df: DataFrame, step: Callable, schema: str) -> DataFrame:
     """Run ``step`` over the Arrow batches of each partition; batches are bounded by bytes."""
     spark = df.sparkSession

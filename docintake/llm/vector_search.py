@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docintake.llm.tasks import map_batches, map_groups, read
+from docintake.llm.tasks import hashed_sample, map_batches, map_groups, read
 from docintake.operators.common import materialize
 
 # Centroids are fitted on at most this many vectors, chosen by a hash of their ids.
@@ -118,7 +118,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     usable = usable.where(F.size("embedding") == lengths["d"])
     asked = queries.select(*columns).where(sound).where(F.size("embedding") == lengths["d"])
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
+    sample = hashed_sample(usable, "vec_id", SAMPLE, lengths["count"]).toArrow()
     sample = _units(_matrix(sample.column("embedding").combine_chunks()))
     centroids = fit_centroids(sample, int(min(MAX_LISTS, len(sample), max(1, lengths["count"] // LIST_SIZE))))
     index = vectors.sparkSession.sparkContext.broadcast((centroids, neighbour_graph(centroids)))

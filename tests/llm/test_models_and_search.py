@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from docintake.llm import language_model, page_language, vector_search
 from docintake.llm.main_text import extract_main_text, main_text
+from docintake.llm.tasks import hashed_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -114,3 +116,10 @@ def test_nearest_vectors_match_brute_force(spark):
     few = df.where("vec_id < 3")
     assert [(r.query_id, r.rank) for r in vector_search.nearest_vectors(few, few.where("vec_id = 0")).collect()] == [(0, 1), (0, 2)]
     assert vector_search.nearest_vectors(df.limit(0), df).collect() == []
+
+
+def test_hashed_sample_is_the_lowest_hashes_at_any_size(spark):
+    for rows in (0, 50, 150, 5_000):
+        df = spark.range(rows).withColumnRenamed("id", "doc_id")
+        lowest = [r.doc_id for r in df.orderBy(F.xxhash64("doc_id")).limit(100).collect()]
+        assert [r.doc_id for r in hashed_sample(df, "doc_id", 100).collect()] == lowest
