@@ -82,8 +82,8 @@ def invoice_record(records: DataFrame, vat_col: str = "vat_id", total_col: str =
     )
 
 
-def record_outcomes(records: DataFrame, routes: DataFrame) -> DataFrame:
-    """Type, route and check each record, keeping the first failure.
+def record_outcomes(records: DataFrame, routes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type, route and check each record, keeping the first failure and the columns ``keep``.
 
     Order: ``error`` (a needed value is missing or the total is not a plain
     amount), ``foreign_vat``, ``unknown_type``, ``low_quality``, else ``ok``.
@@ -101,5 +101,5 @@ def record_outcomes(records: DataFrame, routes: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return routed.select(
-        "record_id", "doc_id", "route", "vat_id", "total_amount", "quality_score", status.alias("status")
+        "record_id", "doc_id", "route", "vat_id", "total_amount", "quality_score", status.alias("status"), *keep
     )

@@ -68,6 +68,14 @@ API_ATTEMPTS = T.StructType([
     T.StructField("failure", T.StringType()),
 ])
 
+MODEL_REPLIES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("replied_at", T.TimestampNTZType()),
+    T.StructField("reply", T.StringType()),
+])
+
 TYPE_ROUTES = T.StructType([
     T.StructField("doc_type", T.StringType()),
     T.StructField("route", T.StringType()),
@@ -83,6 +91,7 @@ TABLES = {
     "doc_records": DOC_RECORDS,
     "render_requests": RENDER_REQUESTS,
     "api_attempts": API_ATTEMPTS,
+    "model_replies": MODEL_REPLIES,
     "type_routes": TYPE_ROUTES,
     "allowed_extensions": ALLOWED_EXTENSIONS,
 }
