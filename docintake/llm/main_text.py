@@ -38,13 +38,15 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "math", "canvas", "object",
           "video", "audio", "map", "head", "datalist", "fieldset"}
 _MAIN = {"article", "main"}
-# Words in an element's class, id or role that say the same.
-_ASIDE_NAMES = {
-    "ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo",
-    "promotion", "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "overlay", "newsletter",
-    "subscribe", "subscription", "paywall", "sidebar", "aside", "complementary", "menu", "nav", "navbar", "navigation",
+# Elements that may stand within a text: what follows them still belongs to it.
+_INSERTED = {"form", "button", "select", "svg", "math", "canvas", "object", "video", "audio", "map", "datalist", "fieldset"}
+_INSERTED_NAMES = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo",
+                   "promotion", "newsletter", "subscribe", "subscription", "share", "sharing", "social"}
+# Words in an element's class, id or role that say that it is no main text.
+_ASIDE_NAMES = _INSERTED_NAMES | {
+    "banner", "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "overlay", "paywall", "sidebar", "aside", "complementary", "menu", "nav", "navbar", "navigation",
     "breadcrumb", "breadcrumbs", "footer", "contentinfo", "copyright", "comment", "comments", "commentlist", "disqus",
-    "replies", "respond", "related", "recommended", "share", "sharing", "social", "pagination", "pager", "widget",
+    "replies", "respond", "related", "recommended", "pagination", "pager", "widget",
     "toolbar", "login", "signup", "search", "dialog", "disclaimer", "hidden"}
 # These frame a page, but within an article they hold its title.
 _TOP_NAMES = {"header", "masthead", "topbar"}
@@ -70,16 +72,23 @@ def _aside(tag: str, attributes: str, in_main: bool) -> bool:
     return False
 
 
+def _inserted(tag: str, attributes: str) -> bool:
+    """Whether an element that is left out may stand in the middle of the main text."""
+    names = {w for _, value in _ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z0-9]+", value.lower())}
+    return tag in _INSERTED or bool(names & _INSERTED_NAMES)
+
+
 def page_lines(html: str) -> list[tuple[str, int, int]]:
     """Lines of a page as (text, characters outside links, main element).
 
     The main element is the number of the article that holds the line, or 0.
-    Elements that are left out give ``WINDOW`` empty lines outside an article.
+    Elements that are left out give ``WINDOW`` empty lines outside an article,
+    except those that often interrupt a text, such as adverts.
     """
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = 0
-    open_: list[tuple[str, bool, int]] = []  # tag, left out, main element
+    open_: list[tuple[str, bool, bool, int]] = []  # tag, left out, leaves a gap, main element
     out, main, mains, links = 0, 0, 0, 0
 
     def end_line() -> None:
@@ -115,10 +124,10 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
             if tag not in names:
                 continue
             while open_:
-                name, left, before = open_.pop()
+                name, left, gap, before = open_.pop()
                 out -= left
                 links -= name == "a"
-                if left and not out and not before:
+                if gap and not out and not before:
                     lines.extend([("", 0, 0)] * WINDOW)
                 main = before
                 if name == tag:
@@ -130,7 +139,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
             if tag in ("p", "li") and open_ and open_[-1][0] == tag:  # these end where the next begins
                 out -= open_.pop()[1]
             left = _aside(tag, found[3], main > 0)
-            open_.append((tag, left, main))
+            open_.append((tag, left, left and not _inserted(tag, found[3]), main))
             out += left
             links += tag == "a"
             if not main and (tag in _MAIN or "articlebody" in found[3].lower()):

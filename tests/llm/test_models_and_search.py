@@ -123,3 +123,11 @@ def test_hashed_sample_is_the_lowest_hashes_at_any_size(spark):
         df = spark.range(rows).withColumnRenamed("id", "doc_id")
         lowest = [r.doc_id for r in df.orderBy(F.xxhash64("doc_id")).limit(100).collect()]
         assert [r.doc_id for r in hashed_sample(df, "doc_id", 100).collect()] == lowest
+
+
+def test_adverts_do_not_end_a_text_without_article():
+    # Made-up page.
+    long = "Una frase abbastanza lunga da contare come testo. " * 3
+    page = (f"<body><nav>menu</nav><div><p>Uno. {long}</p><div class='ad'>Offerta</div><form>Cerca</form><p>Due. {long}</p></div>"
+            f"<div class='comments'><p>Commento. {long}</p></div><p>Coda</p><footer>fine</footer></body>")
+    assert main_text(page) == f"Uno. {long}".strip() + "\n\n" + f"Due. {long}".strip()
