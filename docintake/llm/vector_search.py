@@ -3,9 +3,14 @@
 Centroids are fitted on a bounded sample, with a penalty on full clusters so
 that lists come out of similar length.  Every vector is indexed: in the list of
 its nearest centroid, and also in those hardly farther away, so that vectors
-at a border are found from both sides.  A query looks into the lists whose
-centroid is within a ratio of the nearest one's distance.  Centroids are found
-by walking a graph of their nearest neighbours, held in memory by every task.
+at a border are found from both sides.  Their centroids are found by walking a
+graph of nearest centroids, held in memory by every task.
+
+A query looks into the lists of its nearest centroids.  How many it takes to
+find its neighbours depends on the table: few if the vectors form clusters, a
+large share of all lists if they do not.  So some queries are first compared
+with every vector, and the number is set by how far down their order of lists
+the true neighbours stand.
 
 Lists are cut into parts of bounded size and searched whole, whatever their
 length; scores are exact and in double precision.
@@ -28,7 +33,8 @@ LIST_SIZE = 256
 MAX_LISTS = 8_192
 # Most lists for one vector, and how much farther than the nearest centroid theirs may be.
 COPIES, COPY_RATIO = 4, 1.05
-PROBES, PROBE_RATIO = 24, 1.6
+# Share of the true neighbours to find, and the number of queries it is measured on.
+RECALL, TRIAL_QUERIES = 0.95, 256
 # Neighbours of a centroid in the graph, and places kept during a walk.
 DEGREE, BEAM = 12, 32
 PART_VECTORS, PART_QUERIES = 4_096, 1_024
@@ -45,6 +51,12 @@ def _units(v: np.ndarray) -> np.ndarray:
     return v / np.sqrt(np.einsum("ij,ij->i", v, v))[:, None]
 
 
+def _in_lists(rows: pa.RecordBatch, row: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:
+    """The chosen ``rows`` (vec_id, embedding), each with the list it goes to."""
+    return pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int32)), *rows.take(pa.array(row)).columns],
+                                      ["list", "vec_id", "embedding"])
+
+
 def fit_centroids(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     """``count`` unit centroids of the unit vectors ``sample``, with clusters of similar size."""
     rng = np.random.default_rng(0)
@@ -92,11 +104,51 @@ def walk(vectors: np.ndarray, centroids: np.ndarray, graph: np.ndarray) -> tuple
         order = np.argsort(-all_scores, axis=1, kind="stable")[:, :BEAM]
         better = (order >= places.shape[1]) & (all_scores[rows, order] > -np.inf)
         places, scores = both[rows, order], all_scores[rows, order]
-        if not better[:, :PROBES].any():
+        if not better[:, :COPIES].any():
             break
     return places, scores
 
 
+def lists_to_search(postings: DataFrame, asked: DataFrame, centroids: np.ndarray, k: int,
+                    recall: float = RECALL) -> int:
+    """How many of its nearest lists a query must look into to find the share ``recall`` of its ``k`` neighbours.
+
+    Up to ``TRIAL_QUERIES`` rows of ``asked`` are compared with all ``postings``.
+    A neighbour counts as found at the nearest of the lists that hold it.
+    """
+    trial = hashed_sample(asked, "vec_id", TRIAL_QUERIES).toArrow()
+    if not trial.num_rows:
+        return 1
+    units = _units(_matrix(trial.column("embedding").combine_chunks()))
+    nearness = np.argsort(np.argsort(-(units @ centroids.T), axis=1), axis=1).astype(np.int32)
+    shared = postings.sparkSession.sparkContext.broadcast((trial.column("vec_id").to_numpy(), units, nearness))
+
+    def run(batches):
+        own, units, nearness = shared.value
+        rows = np.arange(len(own))[:, None]
+        scores, ids, places = np.zeros((len(own), 0)), np.zeros((len(own), 0), np.int64), np.zeros((len(own), 0), np.int32)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                held = part.column("vec_id").to_numpy()
+                found = units @ _units(_matrix(part.column("embedding"))).T
+                found[own[:, None] == held] = -np.inf
+                scores = np.concatenate([scores, found], 1)
+                ids = np.concatenate([ids, np.broadcast_to(held, found.shape)], 1)
+                places = np.concatenate([places, nearness[:, part.column("list").to_numpy()]], 1)
+                best = np.argpartition(-scores, min(k * COPIES, scores.shape[1]) - 1, axis=1)[:, :k * COPIES]
+                scores, ids, places = scores[rows, best], ids[rows, best], places[rows, best]
+        query, choice = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(query), *(pa.array(x[query, choice]) for x in (ids, scores, places))], ["query", "vec_id", "score", "place"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    places = (map_batches(postings.select("list", "vec_id", "embedding"), run, "query long, vec_id long, score double, place int")
+              .groupBy("query", "vec_id").agg(F.max("score").alias("score"), F.min("place").alias("place"))
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("place")).collect()
+    return 1 + int(np.quantile([r.place for r in places], recall, method="higher")) if places else 1
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors`` (vec_id, embedding) nearest to each row of ``queries`` by cosine.
 
@@ -106,6 +158,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     - Vectors that are null, zero, or hold null or non-finite components take no part,
       nor do those whose number of components differs from the most common one.
     - Rows that repeat a vec_id count once, at their best score.
+    - About 95% of the true neighbours are found, whatever the size of the table.
     - A query with fewer than ``k`` candidates in its lists looks into all of them.
     - An empty table gives an empty result; further columns are ignored.
     """
@@ -123,25 +176,32 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     centroids = fit_centroids(sample, int(min(MAX_LISTS, len(sample), max(1, lengths["count"] // LIST_SIZE))))
     index = vectors.sparkSession.sparkContext.broadcast((centroids, neighbour_graph(centroids)))
 
-    def listed(df: DataFrame, most: int, ratio: float) -> DataFrame:
-        def run(batches):
-            centroids, graph = index.value
-            for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    part = batch.slice(at, 512)
-                    places, scores = walk(_units(_matrix(part.column("embedding"))), centroids, graph)
-                    places, scores = places[:, :most], scores[:, :most]
-                    distance = np.sqrt(np.maximum(0, 2 - 2 * scores))
-                    row, choice = np.nonzero(distance <= ratio * distance[:, :1] + 1e-9)
-                    taken = part.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(places[row, choice].astype(np.int32)), *taken.columns], ["list", "vec_id", "embedding"])
-
-        return map_batches(df.select("vec_id", "embedding"), run, "list int, vec_id long, embedding array<double>")
-
-    postings = materialize(listed(usable, COPIES, COPY_RATIO), "vector_search")
-    probes = materialize(listed(asked, PROBES, PROBE_RATIO), "vector_search")
-    found = materialize(_search(postings, probes, k), "vector_search")
+    def listed(batches):
+        centroids, graph = index.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                places, scores = walk(_units(_matrix(part.column("embedding"))), centroids, graph)
+                places, scores = places[:, :COPIES], scores[:, :COPIES]
+                distance = np.sqrt(np.maximum(0, 2 - 2 * scores))
+                row, choice = np.nonzero(distance <= COPY_RATIO * distance[:, :1] + 1e-9)
+                yield _in_lists(part, row, places[row, choice])
+
+    def asking(batches):
+        centroids, _ = index.value
+        step = max(1, 65_536 // probes)  # rows handed on at once
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                scores = _units(_matrix(part.column("embedding"))) @ centroids.T
+                places = np.argpartition(-scores, probes - 1, axis=1)[:, :probes]
+                yield _in_lists(part, np.repeat(np.arange(len(places)), probes), places.ravel())
+
+    columns = "list int, vec_id long, embedding array<double>"
+    postings = materialize(map_batches(usable.select("vec_id", "embedding"), listed, columns), "vector_search")
+    probes = lists_to_search(postings, asked, centroids, k)
+    asked_lists = materialize(map_batches(asked.select("vec_id", "embedding"), asking, columns), "vector_search")
+    found = materialize(_search(postings, asked_lists, k), "vector_search")
     # Queries whose lists held too few others are asked again of every vector.
     short = (asked.select("vec_id").distinct().join(found.select(F.col("query_id").alias("vec_id"), "vec_id_").groupBy("vec_id")
              .agg(F.count_distinct("vec_id_").alias("n")), "vec_id", "left").where(f"coalesce(n, 0) < {k}").select("vec_id"))

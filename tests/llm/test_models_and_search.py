@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from docintake.llm import language_model, page_language, vector_search
@@ -118,6 +120,21 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest_vectors(df.limit(0), df).collect() == []
 
 
+def test_neighbours_are_found_among_many_vectors_without_clusters(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(25_000, 64))
+    pq.write_table(pa.table({"vec_id": np.arange(len(v)), "embedding": v.tolist()}), tmp_path / "vectors.parquet")
+    df = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = vector_search.nearest_vectors(df, df.where("vec_id % 100 = 0")).toPandas()
+    units = v / np.linalg.norm(v, axis=1)[:, None]
+    hits = 0
+    for q, got in found.groupby("query_id"):
+        scores = units @ units[q]
+        scores[q] = -9
+        hits += len(set(got["vec_id"]) & set(np.argsort(-scores)[:5].tolist()))
+    assert hits >= 0.92 * 5 * 250
+
+
 def test_hashed_sample_is_the_lowest_hashes_at_any_size(spark):
     for rows in (0, 50, 150, 5_000):
         df = spark.range(rows).withColumnRenamed("id", "doc_id")
