@@ -39,6 +39,21 @@ def test_site_lines_match_direct_count(spark):
     assert site_lines.drop_site_lines(docs.limit(0)).collect() == []
 
 
+def test_copied_pages_keep_their_lines(spark):
+    story = "\n".join(f"Sentence {i} of a story" for i in range(10))
+    texts = [f"Menu\nown {i}\nalso own {i}" for i in range(40)] + [story] * 30  # made-up pages
+    texts += [story.replace("Sentence 3 ", f"Phrase {i} ") for i in range(30)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in site_lines.drop_site_lines(docs).collect()}
+    assert got == {i: (t.removeprefix("Menu\n"), int(i < 40)) for i, t in enumerate(texts)}
+
+
+def test_exact_copies_count_as_one_page(spark):
+    texts = ["Shared line\nfirst end\nits own"] * 30 + ["Shared line\nsecond end\nalso own"] + [f"own {i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert site_lines.drop_site_lines(docs).where("dropped_lines > 0").count() == 0
+
+
 def measures(text):
     text = text or ""
     words = WORD.findall(text)
