@@ -186,27 +186,32 @@ def _likely_members(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
     found = map_groups(small.select("pivot", "block", "node", "n", "sketch"), ("pivot", "block"), step,
                        "pivot long, block int, node long")
     large = _with_pivots(members.where("blocks > 1")).select("pivot", "block", "node")
-    return found.unionByName(large).select("*", F.lit(0).alias("asking"), F.lit(True).alias("asks"))
+    return found.unionByName(large).select(
+        "*", F.lit(0).alias("asking"), F.lit(True).alias("asks"), F.expr("node = pivot").alias("tied"))
 
 
 def _across_blocks(members: DataFrame, component: DataFrame) -> DataFrame:
-    """For groups of several blocks: members not yet tied to the pivot meet every block of their group."""
+    """For groups of several blocks: members not yet tied to the pivot meet every block of their group.
+
+    Only they ask; the members they meet are marked if they are tied to it.
+    """
     large = members.where("blocks > 1").join(component, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     main = large.where("node = pivot").select("pivot", F.col("component").alias("main"))
-    loose = large.join(main, "pivot").where("component <> main")
+    large = large.join(main, "pivot").withColumn("tied", F.expr("component = main"))
+    loose = large.where("not tied")
     asking = loose.select("pivot", "node", F.col("block").alias("asking"),
-                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"))
+                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "tied")
     blocks = loose.select("pivot", F.col("block").alias("asking")).distinct()
-    asked = large.join(blocks, "pivot").select("pivot", "node", "asking", "block", F.lit(False).alias("asks"))
-    return asking.unionByName(asked).select("pivot", "block", "node", "asking", "asks")
+    asked = large.join(blocks, "pivot").select("pivot", "node", "asking", "block", F.lit(False).alias("asks"), "tied")
+    return asking.unionByName(asked).select("pivot", "block", "node", "asking", "asks", "tied")
 
 
 def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(a, b) links confirmed on full shingle sets, enough of them to connect each group."""
     def step(table: pa.Table):
         nodes = table.column("node").to_numpy()
-        asks = table.column("asks").to_numpy()
+        asks, tied = table.column("asks").to_numpy(), table.column("tied").to_numpy()
         sets = []
         for chunk in table.column("text").chunks:
             for first, end, words, bounds in word_hashes(chunk):
@@ -215,16 +220,19 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: in
         held = np.flatnonzero(sizes)
         if len(held) < 2:
             return None
-        nodes, asks, sizes = nodes[held], asks[held], sizes[held]
+        nodes, asks, tied, sizes = nodes[held], asks[held], tied[held], sizes[held]
         ids = np.unique(np.concatenate([sets[i] for i in held]), return_inverse=True)[1]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         mark = np.zeros(len(ids), bool)
         label = np.arange(len(nodes))
         a, b = [], []
-        order = np.argsort(nodes != table.column("pivot")[0].as_py(), kind="stable")
+        order = np.argsort(~tied, kind="stable")
+        label[tied] = order[0]
+        # Two members tied to the first one need no link of their own.  If that one is not tied to the
+        # pivot, this holds only where all ask: a member that does not could be the pivot's only way to them.
+        settled = tied.any() or asks.all()
         for x in order:
-            # Two members tied to the first one need no link of their own.
-            if not asks[x] or x != order[0] and label[x] == label[order[0]]:
+            if not asks[x] or settled and x != order[0] and label[x] == label[order[0]]:
                 continue
             mark[ids[bounds[x]:bounds[x + 1]]] = True
             common = np.add.reduceat(mark[ids], bounds[:-1], dtype=np.int64)
@@ -237,7 +245,7 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: in
                 label[label == group] = label[x]
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    rows = members.join(texts, "node").select("pivot", "asking", "block", "node", "asks", "text")
+    rows = members.join(texts, "node").select("pivot", "asking", "block", "node", "asks", "tied", "text")
     return map_groups(rows, ("pivot", "asking", "block"), step, "a long, b long")
 
 

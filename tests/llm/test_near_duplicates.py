@@ -1,11 +1,12 @@
 """Near duplicates against all-pairs comparison on rows made up for the test."""
 
+import itertools
 import random
 import re
 
 import pytest
 
-from docintake.llm.near_duplicates import near_duplicates
+from docintake.llm.near_duplicates import _links, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,6 +74,22 @@ def test_large_group_of_changed_copies(spark):
         assert got == expected
 
 
+def test_member_tied_to_another_still_meets_those_that_do_not_ask(spark):
+    # The first text is like the second and the second like the third, which is tied to a pivot in another block.
+    chain = [" ".join(f"m{i}" if i < edits else f"w{i}" for i in range(120)) for edits in (0, 8, 16)]
+    members, texts = [], []
+    for pivot, order in enumerate(itertools.permutations(range(3)), 1000):  # rows may come in any order
+        for place, i in enumerate(order):
+            node = 10 * pivot + place
+            members.append((pivot, 0, node, 1, i < 2, i == 2))
+            texts.append((node, chain[i]))
+    links = _links(spark.createDataFrame(members, "pivot long, block int, node long, asking int, asks boolean, tied boolean"),
+                   spark.createDataFrame(texts, "node long, text string"), 2, 80)
+    found = {frozenset((r.a, r.b)) for r in links.collect()}
+    for pivot, order in enumerate(itertools.permutations(range(3)), 1000):
+        assert frozenset((10 * pivot + order.index(1), 10 * pivot + order.index(2))) in found
+
+
 def test_missing_ids_repeated_rows_and_extra_columns(spark):
     rows = [(1, "a b c", 7), (1, "a b c", 7), (None, "a b c", 1), (None, "q r", 1), (2, "A b\tc", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, node long")
