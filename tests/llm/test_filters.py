@@ -111,3 +111,17 @@ def test_perplexity_keeps_fluent_texts(spark):
     assert all(r.kept == (r.doc_id is None or not 300 <= r.doc_id < 340) for r in got)
     assert kneser_ney.judge_by_perplexity(docs, trusted.limit(0), ["doc_id"]).where("kept").count() == len(rows)
     assert kneser_ney.judge_by_perplexity(docs.limit(0), trusted, ["doc_id"]).count() == 0
+
+
+def test_perplexity_rejects_texts_with_some_words_of_noise(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("aeioustrnl", k=rng.randint(2, 7))) for _ in range(500)]
+
+    def text(noise):  # made-up words, some of letters that trusted texts do not use
+        return " ".join("".join(rng.choices("bcdfgh", k=5)) if rng.random() < noise else rng.choice(vocabulary)
+                        for _ in range(400))
+    rows = [(i, "en", text(0 if i < 240 else 0.05)) for i in range(280)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    judged = kneser_ney.judge_by_perplexity(docs, docs.where("doc_id < 200").select("doc_id"), ["doc_id"]).collect()
+    kept = {r.doc_id for r in judged if r.kept}
+    assert kept >= set(range(240)) and len(kept) <= 242
