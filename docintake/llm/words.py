@@ -70,12 +70,13 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: pa.Array, lower: bool = True, separator: np.ndarray = _SEPARATOR) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, hashes, bounds) for successive chunks of ``texts``.
 
     ``hashes`` holds the words of the chunk's texts in order and ``bounds``
     where each text's words begin, with the end as last entry.  With ``lower``
-    the letters A-Z count as a-z; other letters stay as they are.
+    the letters A-Z count as a-z; other letters stay as they are.  ``separator`` marks
+    the bytes that part words; all must be below 128.
     """
     data, offsets = utf8(texts)
     values = _LOWERED_VALUES if lower else _BYTE_VALUES
@@ -87,7 +88,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, int,
             yield first, end, np.zeros(0, np.uint64), np.zeros(end - first + 1, np.int64)
             continue
         inside = np.zeros(n + 1, bool)
-        np.logical_not(_SEPARATOR[part], out=inside[:n])
+        np.logical_not(separator[part], out=inside[:n])
         cut = np.zeros(n + 1, bool)  # a text begins here, so no word runs across
         cut[offs] = True
         before = np.zeros(n + 1, bool)
