@@ -68,16 +68,19 @@ def _located(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
 def take_arrived(spark: SparkSession, source: str, place: str, digest: Callable[[Column], Column] = sha256) -> None:
     """Bring the stream at ``place`` up to date with the Parquet files (doc_id, text) that arrived in ``source``.
 
-    ``place`` holds the stream's checkpoint and its hits: a row (digest, the
+    ``source`` is a folder or one file, without a slash at its end.  ``place``
+    holds the stream's checkpoint and its hits: a row (digest, the
     document that stays, number of documents) whenever a text that occurs more
     than once was met again.  Numbers and ids only grow, so the largest are
     the current ones, and hits written twice after a failure do no harm.
     """
     hits = f"{place}/hits"
     if not Folder(spark, place).matching("hits"):
-        spark.createDataFrame([], HITS).write.parquet(hits)
+        spark.range(0).select(F.from_json(F.lit(""), HITS).alias("h")).select("h.*").write.parquet(hits)
     schema = spark.read.parquet(source).select("doc_id", "text").schema
-    arrived = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(source)
+    # A stream takes a path that is a single file only as a pattern, so the last letter is written as one.
+    arrived = (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+               .parquet(f"{source[:-1]}[{source[-1]}]"))
     seen = (_located(arrived, digest).groupBy("digest")
             .agg(F.max("at").alias("stays"), F.count(F.lit(1)).alias("size")))
 
