@@ -29,12 +29,14 @@ from docintake.streaming.jobs import MAX_FILE_AGE
 # Documents that meet one copy of the text they are compared with.
 PART_DOCS = 1_000
 HITS = "digest string, stays struct<doc_id:bigint,file:string,row:bigint>, size bigint"
-_ROCKSDB = "spark.sql.streaming.stateStore"
+_STATE = "spark.sql.streaming.stateStore"
+# The stream stops once it is up to date, so each store is closed after its commit: an open one holds disk and memory.
 STATE_SETTINGS = {
-    f"{_ROCKSDB}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_ROCKSDB}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_ROCKSDB}.rocksdb.boundedMemoryUsage": "true",
-    f"{_ROCKSDB}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.unloadOnCommit": "true",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
 }
 
 
