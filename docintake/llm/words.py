@@ -70,37 +70,45 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
-def word_hashes(texts: pa.Array, lower: bool = True, separator: np.ndarray = _SEPARATOR) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word of the texts that begin at ``offsets`` in ``data``; none runs across texts."""
+    n = len(data)
+    inside = np.zeros(n + 1, bool)
+    np.logical_not(separator[data], out=inside[:n])
+    cut = np.zeros(n + 1, bool)
+    cut[offsets] = True
+    before = np.zeros(n + 1, bool)
+    before[1:] = inside[:n]
+    return np.flatnonzero(inside & (~before | cut)), np.flatnonzero(before & (~inside | cut))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """Hashes of parts of ``data``; with ``lower`` the letters A-Z count as a-z."""
+    power, inverse = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWERED_VALUES if lower else _BYTE_VALUES)[data] * power, out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    return mix(hashes + (ends - starts).astype(np.uint64) * np.uint64(_BASE))
+
+
+def word_hashes(texts: pa.Array, lower: bool = True,
+                separator: np.ndarray = _SEPARATOR) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, hashes, bounds) for successive chunks of ``texts``.
 
     ``hashes`` holds the words of the chunk's texts in order and ``bounds``
     where each text's words begin, with the end as last entry.  With ``lower``
-    the letters A-Z count as a-z; other letters stay as they are.  ``separator`` marks
-    the bytes that part words; all must be below 128.
+    the letters A-Z count as a-z; other letters stay as they are.
+    ``separator`` marks the bytes that part words; all must be below 128.
     """
     data, offsets = utf8(texts)
-    values = _LOWERED_VALUES if lower else _BYTE_VALUES
     for first, end in chunks(offsets):
         part = data[offsets[first]:offsets[end]]
         offs = offsets[first:end + 1] - offsets[first]
-        n = len(part)
-        if n == 0:
+        if len(part) == 0:
             yield first, end, np.zeros(0, np.uint64), np.zeros(end - first + 1, np.int64)
             continue
-        inside = np.zeros(n + 1, bool)
-        np.logical_not(separator[part], out=inside[:n])
-        cut = np.zeros(n + 1, bool)  # a text begins here, so no word runs across
-        cut[offs] = True
-        before = np.zeros(n + 1, bool)
-        before[1:] = inside[:n]
-        starts = np.flatnonzero(inside & (~before | cut))
-        ends = np.flatnonzero(before & (~inside | cut))
-        power, inverse = _power_tables(n)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values[part] * power, out=sums[1:])
-        hashes = (sums[ends] - sums[starts]) * inverse[starts]
-        hashes = mix(hashes + (ends - starts).astype(np.uint64) * np.uint64(_BASE))
-        yield first, end, hashes, np.searchsorted(starts, offs)
+        starts, ends = word_spans(part, offs, separator)
+        yield first, end, span_hashes(part, starts, ends, lower), np.searchsorted(starts, offs)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -93,6 +94,24 @@ def test_pieces_give_back_every_document(spark):
     assert packing.pack_documents(docs.limit(0), TOKENIZER).collect() == []
 
 
+def test_accents_marks_and_capitals_give_the_same_ids():
+    rng = random.Random(8)
+    parts = ["T\u0308", "J\u030c", "é", "É.", "Straße,", "a.b", "x**", "##", "<|", "|>", "'S", "don't!", "ÿ&", "7;8", " ", "\n", "\u00a0", "İ", "ǅ", "a"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(400)] + ["<|endoftext|> <|ENDOFTEXT|>", "A", "."]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        tokens = packing.TokenIds(file.read())
+    for batch in (texts[:200], texts[200:], texts):
+        for text, ids in zip(batch, tokens.encode(pa.array(batch), 1), strict=True):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
+def test_tokenizers_that_join_words_are_refused(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="white space"):
+        packing.pack_documents(docs, os.path.join(os.path.dirname(TOKENIZER), "byte_bpe_50k.json"))
+
+
 def test_pipeline_keeps_one_copy_and_all_clean_documents(spark, tmp_path):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("aeioustrnl", k=rng.randint(2, 7))) for _ in range(500)]
