@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +35,7 @@ def update_outcomes(delivery: DataFrame, place: str) -> None:
     if versions:
         known = spark.read.schema(TEXT_COLUMNS).parquet(f"{place}/version=*/texts").select("batch_id", "position")
         texts = texts.join(known, ["batch_id", "position"], "left_anti")
-    staged = f"_update-{uuid.uuid4().hex}"
+    staged = folder.stage()
     texts.write.parquet(f"{place}/{staged}/texts")
     added = spark.read.schema(TEXT_COLUMNS).parquet(f"{place}/{staged}/texts").withColumn("texts", F.lit(1).cast("long"))
     if added.isEmpty() and versions:
@@ -47,12 +45,12 @@ def update_outcomes(delivery: DataFrame, place: str) -> None:
     newest = both.groupBy("doc_id").agg(F.max(F.struct(*AGE, "status", "content")).alias("newest"),
                                         F.sum("texts").alias("texts"))
     newest.select("doc_id", "newest.*", "texts").write.parquet(f"{place}/{staged}/outcomes")
-    folder.rename(staged, f"version={len(versions) + 1:09d}")
+    folder.publish(staged)
 
 
 def read_outcomes(spark: SparkSession, place: str) -> DataFrame:
     """The latest state of the table that :func:`update_outcomes` keeps at ``place``: one row per document."""
-    latest = Folder(spark, place).matching("version=*")[-1]
+    latest = Folder(spark, place).latest()
     return (spark.read.schema(OUTCOME_COLUMNS).parquet(f"{place}/{latest}/outcomes")
             .select("doc_id", "batch_id", "position", "received_at", "status", "content", "texts"))
 

@@ -18,20 +18,21 @@ def accepted_invoices(records: DataFrame, routes: DataFrame) -> DataFrame:
             .select(*FILE_COLUMNS, month.alias("month")))
 
 
-def export_months(invoices: DataFrame, folder: str) -> DataFrame:
-    """Write ``fatture_<month>.csv`` for every month into the new folder ``folder``; return control totals.
+def export_months(invoices: DataFrame, place: str) -> DataFrame:
+    """Write ``fatture_<month>.csv`` for every month as the current version of ``place``; return control totals.
 
     One task streams each month, sorted by record, to its single file, so a
     rerun writes the same bytes.  Only rows on their way to the same month's
     file share a task, and Spark's sort spills them to disk when they are many.
     """
-    parts = f"{folder}/_parts"
+    stored = Folder(invoices.sparkSession, place)
+    staged = stored.stage()
     (invoices.repartition("month").sortWithinPartitions("month", "record_id").write.partitionBy("month")
      .options(header=True, escape='"', encoding="UTF-8", compression="none", maxRecordsPerFile=0,
-              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(parts))
-    stored = Folder(invoices.sparkSession, folder)
-    for part in stored.matching("_parts/month=*/part-*"):  # one file per month
-        stored.rename(part, f"fatture_{part.split('/')[1].removeprefix('month=')}.csv")
-    stored.clear("_parts")
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{place}/{staged}/_parts"))
+    for part in stored.matching(f"{staged}/_parts/month=*/part-*"):  # one file per month
+        stored.rename(part, f"{staged}/fatture_{part.split('/')[2].removeprefix('month=')}.csv")
+    stored.clear(f"{staged}/_parts")
+    stored.publish(staged)
     totals = invoices.groupBy("month").agg(F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").alias("total_amount"))
     return totals.select("month", F.concat(F.lit("fatture_"), "month", F.lit(".csv")).alias("file"), "invoices", "total_amount")

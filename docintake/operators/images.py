@@ -354,7 +354,9 @@ def fit_width_png(requests: DataFrame, files: DataFrame, suffix: str = "_ottimiz
 
 def gray_zoom(requests: DataFrame, files: DataFrame, zooms: list[int] | None = None,
               with_box: bool = False) -> DataFrame:
-    """Grey, then enlarge, per request and zoom (the request's distinct positive zooms or ``zooms``).
+    """Grey, then enlarge, per request and zoom (the request's distinct zooms or ``zooms``).
+
+    A zoom of 0 or less gives an ``error`` row, like an image that does not decode.
 
     With ``with_box`` the request's region is cropped first (rounded half to
     even, outside black) and only requests with a region take part.
@@ -364,7 +366,7 @@ def gray_zoom(requests: DataFrame, files: DataFrame, zooms: list[int] | None = N
     if with_box:
         r = r.where(F.col("region").isNotNull()).withColumn("box", G.round_box(G.box_from_xywh("region")))
     if zooms is None:
-        r = r.withColumn("zoom", F.explode(F.filter(F.array_distinct("zooms"), lambda z: z > 0)))
+        r = r.withColumn("zoom", F.explode(F.array_distinct("zooms")))
     else:
         r = r.withColumn("zoom", F.explode(F.array(*[F.lit(z) for z in zooms])))
     work = ("zoom", "box") if with_box else ("zoom",)

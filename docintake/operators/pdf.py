@@ -22,7 +22,7 @@ from docintake.functions import text as TX
 from docintake.kernels import DecodeError, Unsupported, png, raster
 from docintake.kernels import pdf as K
 from docintake.operators.arrow import LastValueCache, map_rows
-from docintake.operators.common import join_files_spread, spread
+from docintake.operators.common import BUCKETS_BROADCAST_ROWS, broadcast_if_small, join_files_spread, spread
 from docintake.schemas import IMAGE
 
 DEFAULT_DPI = 300
@@ -207,7 +207,8 @@ def _k_ocr_queue(row, state, dpi: int):
     if status != "ok":
         return
     for idx, page in enumerate(doc.pages):
-        if (_page_text(doc, page) or "").strip(TX.WS):
+        text = _page_text(doc, page)
+        if text is None or text.strip(TX.WS):  # as in needs_ocr, a page whose text cannot be read is not blank
             continue
         st, px = page_at_dpi(state, fid, doc, idx, dpi)
         r = {"file_id": fid, "page_index": idx, "status": st, "width": None, "height": None,
@@ -283,9 +284,14 @@ def pdf_files(files: DataFrame) -> DataFrame:
     return files.where(formats.is_pdf("content"))
 
 
-def documents(files: DataFrame, text: bool = True, sorted_text: bool = False) -> DataFrame:
-    """One row per PDF file: status, page count, metadata and its pages (size, text)."""
+def documents(files: DataFrame, text: bool = True, sorted_text: bool = False, only: DataFrame | None = None) -> DataFrame:
+    """One row per PDF file: status, page count, metadata and its pages (size, text).
+
+    With ``only`` (file_id) no other file is opened or moved.
+    """
     src = spread(pdf_files(files).select("file_id", "path", "content"), "file_id")
+    if only is not None:
+        src = src.join(only, "file_id", "left_semi")
     return map_rows(src, partial(_k_document, text=text, sorted_text=sorted_text), DOCUMENT)
 
 
@@ -316,8 +322,13 @@ def needs_ocr(docs: DataFrame) -> DataFrame:
     )
 
 
-def select_pages(requests: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each request expanded into the pages it selects of a readable PDF (JVM only)."""
+def select_pages(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each request expanded into the pages it selects of a readable PDF.
+
+    Only files that a request names are opened.
+    """
+    asked = broadcast_if_small(requests.select("file_id").distinct(), BUCKETS_BROADCAST_ROWS)
+    docs = documents(files, text=False, only=asked)
     ok = docs.where(F.col("status") == F.lit("ok")).select("file_id", "page_count")
     j = requests.select("request_id", "file_id", "page_index").join(ok, "file_id")
     pages = F.when(

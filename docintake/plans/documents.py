@@ -9,7 +9,7 @@ from docintake.operators import documents as ops
 from docintake.operators import exports, replies
 from docintake.plans.records import RECORD_OUTCOMES_SQL
 from docintake.plans.service import CALL_OUTCOMES_SQL
-from docintake.session import run_path
+from docintake.session import run_path, stored_path
 from docintake.sources.sinks import write_partitioned
 from docintake.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def document_register(spark: SparkSession, base: str) -> DataFrame:
 def monthly_invoice_export(spark: SparkSession, base: str) -> DataFrame:
     """Accepted invoices written as one CSV file per month; control totals are returned."""
     invoices = exports.accepted_invoices(read_table(spark, base, "doc_records"), read_table(spark, base, "type_routes"))
-    return exports.export_months(invoices, run_path(spark, "monthly_invoices", base))
+    return exports.export_months(invoices, stored_path(spark, "monthly_invoices", base))
 
 
 def invoice_fields_from_service(spark: SparkSession, base: str) -> DataFrame:

@@ -67,8 +67,7 @@ def pdf_needs_ocr(spark: SparkSession, base: str) -> DataFrame:
 
 def select_pages(spark: SparkSession, base: str) -> DataFrame:
     """Render requests expanded into the pages they select."""
-    docs = ops.documents(_files(spark, base), text=False)
-    return ops.select_pages(_requests(spark, base), docs)
+    return ops.select_pages(_requests(spark, base), _files(spark, base))
 
 
 def pages_containing_term(spark: SparkSession, base: str, term: str = "Totale") -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from docintake.functions.text import WS
 from docintake.operators import fields
 from docintake.operators import text as ops
-from docintake.session import run_path
+from docintake.session import run_path, stored_path
+from docintake.sources.stored import Folder
 from docintake.sources.tables import read_table, scan_texts as to_texts
 from docintake.sources.sinks import write_partitioned
 
@@ -54,10 +55,11 @@ def text_batch_intake(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Store the outcomes partitioned by status in a new folder and report rows per status."""
-    out = run_path(spark, "outcomes", base)
-    write_partitioned(text_outcomes(spark, base), out, "status")
-    return spark.read.parquet(out).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+    """Store the outcomes partitioned by status, in place of those of an earlier run, and report rows per status."""
+    folder = Folder(spark, stored_path(spark, "outcomes", base))
+    staged = folder.stage()
+    write_partitioned(text_outcomes(spark, base), f"{folder.path}/{staged}", "status")
+    return spark.read.parquet(folder.publish(staged)).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def outcome_status_counts(spark: SparkSession, base: str) -> DataFrame:

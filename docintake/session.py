@@ -51,6 +51,16 @@ def run_path(spark: SparkSession, job: str, base: str) -> str:
     return work_path(spark, f"{job}/{input_key(base)}")
 
 
+def stored_path(spark: SparkSession, job: str, base: str) -> str:
+    """The one place where ``job`` keeps its current result for the input folder ``base``, across sessions.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names; a session
+    without that setting keeps results for as long as it lives.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/docintake-stored/{job}/{input_key(base)}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``docintake`` importable in the Python workers (once per context).
 

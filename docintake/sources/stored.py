@@ -1,7 +1,14 @@
-"""Listing, naming and clearing stored folders through the file system that their path names."""
+"""Listing, naming and clearing stored folders through the file system that their path names.
+
+A result that is kept at one place is a folder of versions: each run writes its
+own and gives it the next number when it is complete.  Readers take the last,
+so a rerun replaces the result for them without touching what another run wrote.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +34,26 @@ class Folder:
         if self._fs.exists(self._at(new)) or not self._fs.rename(self._at(old), self._at(new)):
             raise FileExistsError(f"{self.path}/{old} could not be renamed to {new}")
 
+    def stage(self) -> str:
+        """A new name for a version that is still being written."""
+        return f"_version-{uuid.uuid4().hex}"
+
+    def publish(self, staged: str) -> str:
+        """Make a complete ``staged`` version the current one; returns its path."""
+        while True:
+            last = self.latest()
+            new = f"version={int(last.removeprefix('version=')) + 1 if last else 1:09d}"
+            try:
+                self.rename(staged, new)
+                return f"{self.path}/{new}"
+            except FileExistsError:  # another run was faster: the next number is free
+                if self.latest() == last:
+                    raise
+
+    def latest(self) -> str | None:
+        """Name of the current version, None before the first."""
+        return max(self.matching("version=*"), default=None)
+
     def clear(self, name: str) -> None:
         """Remove ``name``, which the calling job made in the same run."""
         self._fs.delete(self._at(name), True)

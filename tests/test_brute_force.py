@@ -159,9 +159,8 @@ def test_zoom_rows_per_request(spark, tables):
             if d.status == "ok":
                 want_up[(q.request_id, z)] = ("ok", d.image.width * z, d.image.height * z) if z > 0 else (
                     "error", None, None)
-            if z > 0:
-                want_grey[(q.request_id, z)] = ("ok", d.image.width * z, d.image.height * z) if d.status == "ok" else (
-                    "error", None, None)
+            want_grey[(q.request_id, z)] = ("ok", d.image.width * z, d.image.height * z) if (
+                d.status == "ok" and z > 0) else ("error", None, None)
     assert {k: (r.status, r.width, r.height) for k, r in up.items()} == want_up
     assert {k: (r.status, r.width, r.height) for k, r in grey.items()} == want_grey
     for (rid, z), r in grey.items():

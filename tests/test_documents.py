@@ -10,6 +10,7 @@ from conftest import BASES, assert_matches_sql, rows
 from docintake.operators import documents, exports
 from docintake.operators.replies import UNUSABLE, fields_from_replies, fields_of_reply
 from docintake.plans import documents as plans
+from docintake.sources.stored import Folder
 from docintake.sources.tables import read_table
 
 
@@ -51,8 +52,10 @@ def test_exported_files_read_back(spark, tmp_path):
                 (3, 11, "IT\r4", Decimal("7.00"), "2024-02")]
     df = spark.createDataFrame(
         invoices, "record_id long, doc_id long, vat_id string, total_amount decimal(18,2), month string")
-    exports.export_months(df, str(tmp_path / "out")).collect()
-    files = sorted(p for p in (tmp_path / "out").iterdir() if not p.name.startswith("."))
+    exports.export_months(df.limit(0), str(tmp_path / "out")).collect()
+    exports.export_months(df, str(tmp_path / "out")).collect()  # takes the place of the first export
+    current = Folder(spark, str(tmp_path / "out")).latest()
+    files = sorted(p for p in (tmp_path / "out" / current).iterdir() if not p.name.startswith("."))
     assert [p.name for p in files] == ["fatture_2024-01.csv", "fatture_2024-02.csv"]
     found = []
     for p in files:

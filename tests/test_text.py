@@ -5,6 +5,8 @@ from conftest import BASES, SF, assert_matches_sql
 from docintake.functions import text as T
 from docintake.operators import text as ops
 from docintake.plans import texts as plans
+from docintake.session import stored_path
+from docintake.sources.stored import Folder
 
 # Made-up texts for the test: blanks of several kinds, case, inner spaces, non-ASCII.
 CASES = [
@@ -74,6 +76,9 @@ def test_intake_writes_partitioned_table(spark):
     again2 = plans.write_outcomes(spark, SF)
     assert_matches_sql(again2, SF, plans.OUTCOMES_PER_STATUS_SQL)
     assert sorted(again.collect()) == sorted(again2.collect())
+    place = Folder(spark, stored_path(spark, "outcomes", SF))
+    current = spark.read.parquet(f"{place.path}/{place.latest()}").select(*plans.OUTCOME_COLUMNS)
+    assert_matches_sql(current, SF, plans.TEXT_OUTCOMES_SQL)
 
 
 def test_outcome_plan_stays_in_the_jvm(spark):
