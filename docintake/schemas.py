@@ -85,6 +85,18 @@ ALLOWED_EXTENSIONS = T.StructType([
     T.StructField("extension", T.StringType()),
 ])
 
+PAGE_SCANS = T.StructType([
+    T.StructField("scan_id", T.LongType()),
+    T.StructField("source_id", T.LongType()),
+    T.StructField("scanned_at", T.TimestampNTZType()),
+    T.StructField("image", T.BinaryType()),
+])
+
+TYPE_GLYPHS = T.StructType([
+    T.StructField("character", T.StringType()),
+    T.StructField("dots", T.ArrayType(T.IntegerType())),
+])
+
 TABLES = {
     "inbox_files": INBOX_FILES,
     "text_batches": TEXT_BATCHES,
@@ -94,6 +106,8 @@ TABLES = {
     "model_replies": MODEL_REPLIES,
     "type_routes": TYPE_ROUTES,
     "allowed_extensions": ALLOWED_EXTENSIONS,
+    "page_scans": PAGE_SCANS,
+    "type_glyphs": TYPE_GLYPHS,
 }
 
 # A decoded raster: row-major samples from the top left, channels interleaved.
