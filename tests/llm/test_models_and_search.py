@@ -67,6 +67,31 @@ def test_main_text_of_pages_with_and_without_article():
     assert [main_text(x) for x in (None, "", "<nav>Menu</nav>", "<", "<!-- open")] == ["", "", "", "<", ""]
 
 
+def test_ordinary_layouts_keep_the_whole_text():
+    # Made-up pages.
+    text = [f"Paragraph {i} is long enough to be read as running text by anyone who looks at it." for i in range(18)]
+    body = [f"<p>{t}</p>" for t in text]
+    menu = "<nav><ul><li><a href='/'>Home</a></li></ul></nav><header><h1>Site</h1></header>"
+    end = "<div class='post-comments'><article class='comment'><p>I have read all of it and agree.</p></article></div><footer>2024</footer>"
+    want = "\n\n".join(text)
+    article = f"<article>{''.join(body)}</article>"
+    plain = f"<div class='post'>{''.join(body)}</div>"
+    for inner in (article, plain, f"<main>{article}<section class='related-posts'><a href='/a'>More of it</a></section></main>"):
+        for wrapper in ("<div id='content-sidebar-wrap'>{}</div>", "<div class='has-sidebar'>{}</div>", "<form id='page'>{}</form>"):
+            assert main_text(f"<body>{menu}{wrapper.format(inner)}{end}") == want
+    assert main_text(f"{menu}<article>{body[0]}<p>A <span class='search-term'>found</span> word</p></article>{end}") == (
+        f"{text[0]}\n\nA found word")
+    named = f"<article>{''.join(body[:4])}<section id='related-work'><h2 id='comments'>Before</h2>{''.join(body[4:8])}</section></article>"
+    assert main_text(menu + named + end) == "\n\n".join([*text[:4], "Before", *text[4:8]])
+    linked = plain.replace(body[5], f"<p><a href='/x'>{text[5]}</a></p>")
+    assert main_text(menu + linked + end) == want
+    for aside in ("<aside>Aside</aside>", "<div class='related'><a href='/'>Other</a></div>", "<div class='newsletter-box'>Mail us</div>"):
+        for at in (6, 12):
+            cut = f"<div>{''.join(body[:at])}{aside}{''.join(body[at:])}</div>"
+            assert main_text(menu + cut + end) == want
+            assert main_text(f"{menu}<article>{cut}</article>{end}") == want
+
+
 def test_page_rows_pass_with_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>One</p>", "x"), (1, "<p>One</p>", "x"), (None, None, None)],
                                   "page_id long, html string, text string")
