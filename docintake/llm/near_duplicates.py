@@ -52,10 +52,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     - A text with fewer words has its whole word sequence as its one shingle.
     - Null, empty and blank texts have no shingles, link to nothing and are kept.
     - Equal texts are one node of the graph, however many copies there are.
-    - Rows that repeat a doc_id are judged by their own texts.
+    - Rows that repeat a doc_id are judged by their own texts, each as a document of its own.
     - A row without doc_id is kept only if no document with one is in its component.
     - An empty table gives an empty result; further columns are ignored.
     """
+    if not _repeats_ids(docs):
+        return _components(docs, shingle_words, percent, block_shingles)
+    rows = _numbered(docs.select("doc_id", "text"))
+    found = _components(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words, percent, block_shingles)
+    ids = rows.select("row", "doc_id")
+    return (found.withColumnRenamed("doc_id", "row").join(ids, "row")
+            .join(ids.select(F.col("row").alias("component_id"), F.col("doc_id").alias("component")), "component_id")
+            .select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def _repeats_ids(docs: DataFrame) -> bool:
+    """Whether a doc_id occurs twice or is missing."""
+    return docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count() > 0
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every ``row``, in the order of doc_id, rows without one last."""
+    order = F.col("doc_id").asc_nulls_last()
+    return materialize(docs.repartitionByRange(order).sortWithinPartitions(order)
+                       .withColumn("row", F.monotonically_increasing_id()), "near_duplicates")
+
+
+def _components(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
+    """:func:`near_duplicates` of documents whose ids do not repeat."""
     signatures = materialize(_signatures(docs, shingle_words), "near_duplicates")
     nodes = materialize(
         signatures.where("text_key is not null and doc_id is not null").groupBy("text_key")
@@ -254,11 +279,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of rows equal in doc_id and text one stays.  Documents without words all stay.
     """
-    found = near_duplicates(docs, shingle_words, percent)
-    left = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-    if docs.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        left = left.dropDuplicates(["doc_id", "text"])
-    return left
+    if not _repeats_ids(docs):
+        dropped = _components(docs, shingle_words, percent, BLOCK_SHINGLES).where("not kept").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    found = _components(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words, percent, BLOCK_SHINGLES)
+    return rows.join(found.where("not kept").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from docintake.llm.near_duplicates import _links, near_duplicates
+from docintake.llm.near_duplicates import _links, drop_near_duplicates, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -98,6 +98,17 @@ def test_missing_ids_repeated_rows_and_extra_columns(spark):
                           (2, 2, 1, False)], key=repr)
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    text, other = "one two three four five six seven", "nothing like the first text at all here"
+    rows = [(3, text), (5, text), (5, other), (7, other + " now"), (8, None), (8, None), (None, text), (None, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 2).collect()}
+    assert got == {(3, 6, 3, True), (5, 6, 3, False), (5, 7, 5, True), (7, 8, 5, False), (8, 0, 8, True),
+                   (None, 6, 3, False), (None, 2, None, True)}
+    left = drop_near_duplicates(docs, 2).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [(3, text), (5, other), (8, None), (8, None), (None, "x y z")]))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
