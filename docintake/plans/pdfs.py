@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docintake.functions import text as TX
 from docintake.operators import pdf as ops
+from docintake.operators.scans import scan_profile
 from docintake.operators.common import materialize_to
 from docintake.plans.images import store_named_pngs
 from docintake.session import run_path
@@ -94,6 +95,11 @@ def region_zoom_series(spark: SparkSession, base: str) -> DataFrame:
         "request_id", "page_index", "zoom", "dpi", "status", "width", "height", "name", "png")
 
 
+def scan_collection_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How long each source's documents are and how their pages were scanned."""
+    return scan_profile(_files(spark, base))
+
+
 def ocr_render_queue(spark: SparkSession, base: str) -> DataFrame:
     """Pages that need OCR rendered at 300 DPI in grey."""
     return ops.ocr_queue(_files(spark, base))
