@@ -6,11 +6,11 @@ its nearest centroid, and also in those hardly farther away, so that vectors
 at a border are found from both sides.  Their centroids are found by walking a
 graph of nearest centroids, held in memory by every task.
 
-A query looks into the lists of its nearest centroids.  How many it takes to
-find its neighbours depends on the table: few if the vectors form clusters, a
-large share of all lists if they do not.  So some queries are first compared
-with every vector, and the number is set by how far down their order of lists
-the true neighbours stand.
+A query walks the same graph and looks into the lists whose centroids are not
+much farther from it than the nearest one, up to a number of lists.  Where its
+neighbours are depends on the table: close by, if the vectors form clusters.
+So some queries are first compared with every vector, and the ratio of
+distances and the number are set by the lists that hold their true neighbours.
 
 Lists are cut into parts of bounded size and searched whole, whatever their
 length; scores are exact and in double precision.
@@ -38,6 +38,8 @@ RECALL, TRIAL_QUERIES = 0.95, 256
 # Neighbours of a centroid in the graph, and places kept during a walk.
 DEGREE, BEAM = 12, 32
 PART_VECTORS, PART_QUERIES = 4_096, 1_024
+# Distances to a centroid below this count as this much when they are compared.
+LEAST_DISTANCE = 1e-3
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -109,18 +111,53 @@ def walk(vectors: np.ndarray, centroids: np.ndarray, graph: np.ndarray) -> tuple
     return places, scores
 
 
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.maximum(LEAST_DISTANCE, np.sqrt(np.maximum(0, 2 - 2 * cosines)))
+
+
+def walk_within(vectors: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float,
+                most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, centroid) for the ``most`` nearest centroids at most ``ratio`` times as far from a unit vector as the nearest.
+
+    The walk goes on from every centroid found within the ratio to its neighbours, until no new one is.
+    """
+    places, scores = walk(vectors, centroids, graph)
+    farthest = ratio * _distances(scores[:, 0])
+    seen = np.zeros((len(vectors), len(centroids)), bool)
+    row, place = np.repeat(np.arange(len(vectors)), places.shape[1]), places.ravel()
+    seen[row, place] = True
+    distance = _distances(scores).ravel()
+    found = []
+    while len(row):
+        near = distance <= farthest[row]
+        row, place = row[near], place[near]
+        found.append((row, place, distance[near]))
+        pairs = np.unique(np.repeat(row, graph.shape[1]) * len(centroids) + graph[place].ravel())
+        row, place = np.divmod(pairs[~seen.ravel()[pairs]], len(centroids))
+        seen[row, place] = True
+        parts = [slice(i, i + 65_536) for i in range(0, len(row), 65_536)]
+        distance = np.concatenate([np.zeros(0), *(_distances(np.einsum("ij,ij->i", vectors[row[p]], centroids[place[p]]))
+                                                  for p in parts)])
+    row, place, distance = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((distance, row))
+    row, place = row[order], place[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < most
+    return row[kept], place[kept]
+
+
 def lists_to_search(postings: DataFrame, asked: DataFrame, centroids: np.ndarray, k: int,
-                    recall: float = RECALL) -> int:
-    """How many of its nearest lists a query must look into to find the share ``recall`` of its ``k`` neighbours.
+                    recall: float = RECALL) -> tuple[float, int]:
+    """How much farther than its nearest list a query must look, and into how many, for ``recall`` of its ``k`` neighbours.
 
     Up to ``TRIAL_QUERIES`` rows of ``asked`` are compared with all ``postings``.
     A neighbour counts as found at the nearest of the lists that hold it.
     """
     trial = hashed_sample(asked, "vec_id", TRIAL_QUERIES).toArrow()
     if not trial.num_rows:
-        return 1
+        return 1.0, 1
     units = _units(_matrix(trial.column("embedding").combine_chunks()))
-    nearness = np.argsort(np.argsort(-(units @ centroids.T), axis=1), axis=1).astype(np.int32)
+    distances = _distances(units @ centroids.T)
+    nearness = np.argsort(np.argsort(distances, axis=1, kind="stable"), axis=1).astype(np.int32)
     shared = postings.sparkSession.sparkContext.broadcast((trial.column("vec_id").to_numpy(), units, nearness))
 
     def run(batches):
@@ -145,8 +182,15 @@ def lists_to_search(postings: DataFrame, asked: DataFrame, centroids: np.ndarray
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     places = (map_batches(postings.select("list", "vec_id", "embedding"), run, "query long, vec_id long, score double, place int")
               .groupBy("query", "vec_id").agg(F.max("score").alias("score"), F.min("place").alias("place"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("place")).collect()
-    return 1 + int(np.quantile([r.place for r in places], recall, method="higher")) if places else 1
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "place")).collect()
+    if not places:
+        return 1.0, 1
+    query, place = np.array(places).T
+    distances.sort(axis=1)
+    # Each of the two limits may lose half of what may be lost.
+    share = (1 + recall) / 2
+    return (float(np.quantile(distances[query, place] / distances[query, 0], share, method="higher")) + 1e-9,
+            1 + int(np.quantile(place, share, method="higher")))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -188,18 +232,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
                 yield _in_lists(part, row, places[row, choice])
 
     def asking(batches):
-        centroids, _ = index.value
-        step = max(1, 65_536 // probes)  # rows handed on at once
+        centroids, graph = index.value
         for batch in batches:
-            for at in range(0, batch.num_rows, step):
-                part = batch.slice(at, step)
-                scores = _units(_matrix(part.column("embedding"))) @ centroids.T
-                places = np.argpartition(-scores, probes - 1, axis=1)[:, :probes]
-                yield _in_lists(part, np.repeat(np.arange(len(places)), probes), places.ravel())
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                row, lists = walk_within(_units(_matrix(part.column("embedding"))), centroids, graph, *limits)
+                for i in range(0, len(row), 65_536):  # rows handed on at once
+                    yield _in_lists(part, row[i:i + 65_536], lists[i:i + 65_536])
 
     columns = "list int, vec_id long, embedding array<double>"
     postings = materialize(map_batches(usable.select("vec_id", "embedding"), listed, columns), "vector_search")
-    probes = lists_to_search(postings, asked, centroids, k)
+    limits = lists_to_search(postings, asked, centroids, k)
     asked_lists = materialize(map_batches(asked.select("vec_id", "embedding"), asking, columns), "vector_search")
     found = materialize(_search(postings, asked_lists, k), "vector_search")
     # Queries whose lists held too few others are asked again of every vector.

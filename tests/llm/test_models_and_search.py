@@ -145,6 +145,23 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest_vectors(df.limit(0), df).collect() == []
 
 
+def test_lists_within_a_ratio_are_found_by_the_graph():
+    rng = np.random.default_rng(7)
+    for spread, share in ((0.15, 0.1), (5.0, 1.0)):  # clear clusters, and none
+        centres = rng.normal(size=(40, 24))
+        v = vector_search._units(centres[rng.integers(0, 40, 6000)] + spread * rng.normal(size=(6000, 24)))
+        centroids = vector_search.fit_centroids(v, 300)
+        graph = vector_search.neighbour_graph(centroids)
+        distances = vector_search._distances(v[:200] @ centroids.T)
+        near = distances <= 1.15 * distances.min(1, keepdims=True)
+        for most in (300, 5):
+            want = set(zip(*np.nonzero(near & (distances.argsort(1).argsort(1) < most))))
+            row, place = vector_search.walk_within(v[:200], centroids, graph, 1.15, most)
+            got = set(zip(row.tolist(), place.tolist()))
+            assert len(got) == len(row) <= share * 200 * 300 and np.bincount(row).max() <= most
+            assert len(got & want) >= 0.9 * len(want), (spread, most, len(got & want), len(want))
+
+
 def test_neighbours_are_found_among_many_vectors_without_clusters(spark, tmp_path):
     rng = np.random.default_rng(4)
     v = rng.normal(size=(25_000, 64))
