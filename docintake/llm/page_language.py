@@ -15,17 +15,17 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docintake.llm.kneser_ney import SHARED, _symbols, fit_models, symbol_table
 from docintake.llm.main_text import main_text
-from docintake.llm.tasks import hashed_sample, map_batches, read
+from docintake.llm.tasks import map_batches, read
 from docintake.llm.words import chunks, utf8
-from docintake.operators.common import materialize
+from docintake.operators.common import broadcast_if_small, materialize
 
-# The models are fitted on at most this many texts of known language, chosen by a hash of their ids.
-KNOWN_TEXTS = 20_000
+# A language's model is fitted on at most this many of its texts, chosen by a hash of their ids.
+KNOWN_TEXTS = 5_000
 # Neighbouring bytes say much the same, so their evidence counts at a fraction.
 TEXT_WEIGHT = 0.2
 # Pages' worth of trust in the wider group when a narrower one is counted.
@@ -38,8 +38,10 @@ _DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([a-zA-Z]{2,3})", re.I)
 def page_languages(pages: DataFrame, known: DataFrame, known_texts: int = KNOWN_TEXTS) -> DataFrame:
     """Most probable language of each row of ``pages`` (page_id, url, html).
 
-    ``known`` (doc_id, lang, text) gives texts of known language; only
-    languages found there can be answered.  Returns page_id, host, declared
+    ``known`` (doc_id, lang, text) gives texts of known language; every
+    language found there can be answered, and no other.  Up to ``known_texts``
+    of each are used, so a rare one counts as much as a common one.  The models
+    take 1 MB a language in every task.  Returns page_id, host, declared
     (the markup's language or null), text_lang (by text alone), lang and
     probability.
 
@@ -48,10 +50,9 @@ def page_languages(pages: DataFrame, known: DataFrame, known_texts: int = KNOWN_
     - Repeated rows count as pages.  Without known texts, lang is null for all pages.
     - An empty table gives an empty result; further columns are ignored.
     """
-    chosen = materialize(hashed_sample(known.where("lang is not null").select("doc_id", "lang", "text"), "doc_id", known_texts),
-                         "page_language")
+    chosen = materialize(_known_sample(known, known_texts), "page_language")
     table = symbol_table(chosen)
-    models = fit_models(chosen, table)
+    models = fit_models(chosen, table, most=None)
     langs = sorted(m for m in models if m != SHARED)
     host = F.lower(F.regexp_extract("url", _HOST, 1))
     if not langs:
@@ -72,21 +73,23 @@ def page_languages(pages: DataFrame, known: DataFrame, known_texts: int = KNOWN_
     for key in ("declared", "suffix", "domain", "host"):
         found = votes(key)
         joined = joined.join(found, joined[key].eqNullSafe(found[f"_{key}"]), "left").drop(f"_{key}")
-    joined = joined.withColumn("own", F.expr(f"transform(sequence(0, {len(langs) - 1}), i -> if(i = best, 1D, 0D))"))
     m, size = PRIOR_PAGES, len(langs)
-    # Shares with the page's own vote left out; each level is smoothed by the one above.
+    own = "if(i = best, 1D, 0D)"
+    # Shares with the page's own vote left out; each level is smoothed by the one above, which is held as ``above``
+    # in an array of one, so that it is worked out once and not for every language.
     overall = joined.withColumn("p_all", F.expr(
-        f"transform(n_all, (n, i) -> (n - own[i] + 1) / (aggregate(n_all, 0D, (a, x) -> a + x) - if(best is null, 0, 1) + {size}))"))
+        f"transform(n_all, (n, i) -> (n - {own} + 1) / (aggregate(n_all, 0D, (a, x) -> a + x) - if(best is null, 0, 1) + {size}))"))
     for key, above in (("domain", "p_all"), ("host", "p_domain")):
         overall = overall.withColumn(f"p_{key}", F.expr(
-            f"transform(n_{key}, (n, i) -> (n - own[i] + {m} * {above}[i])"
-            f" / (aggregate(n_{key}, 0D, (a, x) -> a + x) - if(best is null, 0, 1) + {m}))"))
+            f"transform(array({above}), above -> transform(n_{key}, (n, i) -> (n - {own} + {m} * above[i])"
+            f" / (aggregate(n_{key}, 0D, (a, x) -> a + x) - if(best is null, 0, 1) + {m})))[0]"))
     # How often a language's pages declare this value or have this suffix, against all pages.
     said = " + ".join(
-        f"ln((n_{key}[i] - own[i] + {m} * aggregate(n_{key}, 1D, (a, x) -> a + x)"
-        f" / (aggregate(n_all, 1D, (a, x) -> a + x))) / (n_all[i] - own[i] + {m}))" for key in ("declared", "suffix"))
+        f"ln((n_{key}[i] - {own} + {m} * aggregate(n_{key}, 1D, (a, x) -> a + x)"
+        f" / (aggregate(n_all, 1D, (a, x) -> a + x))) / (n_all[i] - {own} + {m}))" for key in ("declared", "suffix"))
     scored = overall.withColumn("scores", F.expr(
-        f"transform(likelihood, (l, i) -> struct({TEXT_WEIGHT} * l + {said} + ln(p_host[i]) as score, -i as i))"))
+        f"transform(array(p_host), share -> transform(likelihood, (l, i) -> "
+        f"struct({TEXT_WEIGHT} * l + {said} + ln(share[i]) as score, -i as i)))[0]"))
     top = scored.withColumn("top", F.array_max("scores"))
     names = F.array(*map(F.lit, langs))
     return top.select(
@@ -95,6 +98,19 @@ def page_languages(pages: DataFrame, known: DataFrame, known_texts: int = KNOWN_
         F.expr("1 / aggregate(scores, 0D, (a, s) -> a + exp(s.score - top.score))").alias("probability"))
 
 
+def _known_sample(known: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` texts of each language, those whose doc_id hashes lowest.
+
+    Texts that cannot be among them are left out by their hash before any are sorted.
+    """
+    texts = known.where("lang is not null").select("doc_id", "lang", "text", (
+        F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5).alias("place"))
+    counts = broadcast_if_small(texts.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id", "text")
+    return (texts.join(counts, "lang").where(F.col("place") * F.col("texts") <= 2 * most + 20)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("lang", "text"))
+
+
 def _text_evidence(pages: DataFrame, models: dict, langs: list[str], table: np.ndarray) -> DataFrame:
     """page_id, host, declared, log-likelihood of the main text per language, and the best one's index."""
     shared = pages.sparkSession.sparkContext.broadcast((np.stack([models[m] for m in langs]), table))

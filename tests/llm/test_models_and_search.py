@@ -118,6 +118,19 @@ def test_page_languages_use_site_when_text_is_missing(spark):
     assert page_language.page_languages(pages.limit(0), known).collect() == []
 
 
+def test_sixty_languages_and_a_rare_one(spark):
+    rng = random.Random(9)
+    # Made-up languages, each with its own words; the last has few texts and the first a thousand times as many.
+    words = {f"l{i:02d}": ["".join(rng.choices("abcdefghijklmnoprstuv", k=rng.randint(2, 6))) for _ in range(40)] for i in range(60)}
+    text = lambda lang: " ".join(rng.choices(words[lang], k=60))
+    known = [(lang, text(lang)) for lang in words for _ in range(3 if lang == "l59" else 12)] + [("l00", text("l00"))] * 3000
+    known = spark.createDataFrame([(i, *r) for i, r in enumerate(known)], "doc_id long, lang string, text string")
+    rows = [(i, f"http://site{i}.example/", f"<p>{text(lang)}</p>", lang) for i, lang in enumerate([*words, "l59", "l59"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, lang string")
+    got = {r.page_id: r.text_lang for r in page_language.page_languages(pages, known, known_texts=10).collect()}
+    assert [got[i] for i in range(len(rows))] == [r[3] for r in rows]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))
