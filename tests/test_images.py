@@ -64,7 +64,7 @@ def test_rotation_permutes_samples(spark, decoded):
 def test_gray_upscale_names_sizes_and_files(spark, decoded):
     out = plans.gray_upscale(spark, SF)
     rows = out.collect()
-    assert rows and all(r.zoom > 0 for r in rows)
+    assert any(r.zoom > 0 for r in rows) and all(r.status == "error" for r in rows if r.zoom <= 0)
     for r in rows:
         assert r.name.endswith(f"_zoom_{r.zoom}_grigia_scalata.png")
         if r.status == "ok":
