@@ -1,11 +1,12 @@
 """Requests meeting file bodies in (file, salt) buckets: whole results, hot files spread, work kept together."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from docintake.operators.common import REQUESTS_PER_UNIT, join_files_spread, parallelism, per_distinct_work
+from docintake.operators.common import (REQUESTS_PER_UNIT, RESULT_BYTES, join_files_spread, parallelism,
+                                         per_distinct_work)
 
 # Made-up files and requests: one hot file holds a third of all requests,
 # one request names a file that does not exist, zooms repeat.
@@ -109,3 +110,14 @@ def test_popular_unit_travels_in_bounded_lists_and_results_are_not_shuffled(spar
     plan = out._jdf.queryExecution().executedPlan().toString()
     # Explode and projections stand above the join; no exchange comes after the result is computed.
     assert "Exchange" not in plan[:plan.index("Join")]
+
+
+def test_requests_for_large_results_are_spread_over_tasks(spark):
+    files = spark.createDataFrame(FILES, "file_id long, content binary")
+    reqs = spark.range(60).select(F.col("id").alias("request_id"), F.lit(HOT).cast("long").alias("file_id"),
+                                  F.lit(2).alias("zoom"), F.lit(RESULT_BYTES).cast("long").alias("result_bytes"))
+    found = per_distinct_work(reqs, files, ("zoom",), lambda joined: joined.select(
+        "file_id", "zoom", "asked", F.spark_partition_id().alias("task"))).collect()
+    assert sorted(r.request_id for r in found) == list(range(60))
+    most = max(Counter(r.task for r in found).values())
+    assert most < 20  # all of them in one task would have to fit in memory together
