@@ -73,6 +73,18 @@ def test_gray_upscale_names_sizes_and_files(spark, decoded):
     assert out.where(F.col("status") == "error").count() < len(rows)
 
 
+def test_equal_pngs_take_their_space_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plans, "run_path", lambda *_: str(tmp_path / "run"))
+    rows = [(1, "a.png", b"same"), (2, "a.png", b"same"), (3, "b.png", b"other"), (4, "c.png", None)]
+    df = spark.createDataFrame(rows, "request_id long, name string, png binary")
+    stored = plans.store_named_pngs(df, "job", "base")
+    assert stored.schema == df.schema and sorted((r.request_id, r.name, r.png) for r in stored.collect()) == rows
+    files = {str(f.relative_to(tmp_path / "run/files")): f for f in (tmp_path / "run/files").rglob("*.png")}
+    assert {n: f.read_bytes() for n, f in files.items()} == {f"{i}/{n}": b for i, n, b in rows if b}
+    assert files["1/a.png"].samefile(files["2/a.png"])
+    assert "png: string" in spark.read.parquet(str(tmp_path / "run/table"))._jdf.schema().treeString()
+
+
 def test_from_samples_rejects_wrong_lengths(spark):
     df = spark.createDataFrame([(1, 2, 2, bytes(12)), (2, 2, 2, bytes(11))], "file_id long, width int, height int, data binary")
     got = {r.file_id: (r.status, r.image) for r in ops.from_samples(df).collect()}
