@@ -113,6 +113,18 @@ def test_perplexity_keeps_fluent_texts(spark):
     assert kneser_ney.judge_by_perplexity(docs.limit(0), trusted, ["doc_id"]).count() == 0
 
 
+def test_every_trusted_document_is_counted_or_sets_the_limits(spark, monkeypatch):
+    used = []
+    for name in ("fit_models", "_limits"):
+        def count(texts, *args, step=getattr(kneser_ney, name)):
+            used.append(texts.count())
+            return step(texts, *args)
+        monkeypatch.setattr(kneser_ney, name, count)
+    docs = spark.range(25_000).selectExpr("id as doc_id", "'en' as lang", "concat('text ', id) as text")
+    kneser_ney.judge_by_perplexity(docs, docs.select("doc_id"), ["doc_id"])
+    assert len(used) == 2 and sum(used) == 25_000
+
+
 def test_perplexity_rejects_texts_with_some_words_of_noise(spark):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choices("aeioustrnl", k=rng.randint(2, 7))) for _ in range(500)]
