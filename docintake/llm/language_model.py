@@ -36,6 +36,7 @@ DIMENSIONS = 24
 SENT_COUNTS = 65_536
 LEARNERS = 6
 ROUNDS = 3
+# Steps of a learner in each round, at least, and triples in each of them, about.
 STEPS = 150
 EXAMPLES = 4096
 NOISE = 128
@@ -146,12 +147,24 @@ def _learn(parts: DataFrame, model: dict[str, np.ndarray], share: np.ndarray, ro
 
 def _contrast(code: np.ndarray, n: np.ndarray, model: dict[str, np.ndarray], share: np.ndarray,
               rng: np.random.Generator) -> dict[str, np.ndarray]:
-    """Noise-contrastive steps with a rate that adapts to each parameter."""
+    """Noise-contrastive steps with a rate that adapts to each parameter.
+
+    Every triple takes part with its whole count: a rare one in a single step,
+    a frequent one spread evenly over many, so that all steps weigh alike.
+    """
     size = len(share) + 1
     m = {k: v.astype(np.float32) for k, v in model.items()}
     seen = {k: np.full(v.shape, 1e-3, np.float32) for k, v in m.items()}
     drawn_often = np.log(NOISE * share).astype(np.float32)
-    sums, noise_sums = np.cumsum(n), np.cumsum(share)
+    noise_sums = np.cumsum(share)
+    steps = max(STEPS, -(-len(code) // EXAMPLES))
+    times = np.clip(np.rint(n * (steps * EXAMPLES / n.sum())), 1, steps).astype(np.int64)
+    part = np.repeat(np.arange(len(code)), times)
+    turn = np.arange(len(part)) - np.repeat(np.cumsum(times) - times, times)
+    at = (rng.integers(steps, size=len(code))[part] + turn * steps // times[part]) % steps
+    part = part[np.argsort(at, kind="stable")]
+    ends = np.cumsum(np.bincount(at, minlength=steps))
+    weight = (n / times * (steps / n.sum())).astype(np.float32)
 
     def add(name, rows, gradient):
         order = np.argsort(rows, kind="stable")
@@ -160,15 +173,17 @@ def _contrast(code: np.ndarray, n: np.ndarray, model: dict[str, np.ndarray], sha
         seen[name][found] += g * g
         m[name][found] += RATE * g / np.sqrt(seen[name][found])
 
-    for _ in range(STEPS):
-        picked = code[np.minimum(np.searchsorted(sums, rng.random(EXAMPLES) * sums[-1]), len(code) - 1)]
+    for start, end in zip([0, *ends[:-1]], ends):
+        if start == end:
+            continue
+        picked, w = code[part[start:end]], weight[part[start:end]][:, None]
         word, last, earlier = picked % size, picked // size % size, picked // size // size
         noise = np.minimum(np.searchsorted(noise_sums, rng.random(NOISE) * noise_sums[-1]), len(share) - 1)
         context = m["last"][last] + m["earlier"][earlier]
         real = (context * m["word"][word]).sum(1) + m["bias"][word] - drawn_often[word]
         false = context @ m["word"][noise].T + m["bias"][noise] - drawn_often[noise]
-        up = (1 / (1 + np.exp(real)) / EXAMPLES)[:, None]
-        down = -1 / (1 + np.exp(-false)) / EXAMPLES
+        up = w / (1 + np.exp(real))[:, None]
+        down = -w / (1 + np.exp(-false))
         to_context = up * m["word"][word] + down @ m["word"][noise]
         words = np.concatenate([word, noise])
         to_word = np.concatenate([up * context, down.T @ context])

@@ -40,6 +40,16 @@ def test_scores_follow_counts_and_beat_them_on_unseen_texts(spark):
     assert len(empty) == len(new) and all(r.n_known == 0 and r.base_score == 0 for r in empty)
 
 
+def test_rare_triples_take_part_in_learning():
+    rng = np.random.default_rng(0)
+    model = {"last": rng.normal(0, 0.05, (4, 2)), "earlier": rng.normal(0, 0.05, (4, 2)),
+             "word": rng.normal(0, 0.05, (3, 2)), "bias": np.zeros(3)}
+    code, n = np.array([0, (1 * 4 + 1) * 4 + 1]), np.array([1e8, 1.0])  # the second one occurs once in 100 million
+    learnt = language_model._contrast(code, n, model, np.array([0.5, 0.3, 0.2]), rng)
+    old = model["last"].astype(np.float32)
+    assert (learnt["last"][:2] != old[:2]).all() and (learnt["last"][2:] == old[2:]).all()
+
+
 def test_probabilities_of_next_words_add_up_to_one():
     rng = np.random.default_rng(0)
     model = {"last": rng.normal(size=(6, 4)), "earlier": rng.normal(size=(6, 4)), "word": rng.normal(size=(5, 4)),
