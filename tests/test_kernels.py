@@ -61,6 +61,14 @@ def test_png_round_trip(w, h, mode, seed):
     assert m == mode and np.array_equal(out, px)
 
 
+def test_png_of_an_enlarged_image_is_small():
+    px = np.random.default_rng(1).integers(0, 256, (30, 40, 1), np.uint8)
+    big = raster.resize(px, 640, 480)
+    data = png.encode(big, "L")
+    assert np.array_equal(png.decode(data)[1].reshape(big.shape), big)
+    assert len(data) < 0.4 * big.size
+
+
 def test_png_cut_or_junk_is_an_error():
     data = png.encode(np.zeros((4, 4, 3), np.uint8), "RGB")
     for bad in (data[:40], data[:20], b"\x89PNG\r\n\x1a\n" + b"\x00" * 30):
