@@ -132,6 +132,22 @@ def test_text_stream_takes_files_of_any_age(spark, tmp_path):
     assert sorted(r.doc_id for r in spark.read.parquet(sink).collect()) == [0, 1, 2]
 
 
+def test_file_stream_finds_its_files_without_jobs(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"root/{i}").mkdir(parents=True)
+        (tmp_path / f"root/{i}/{i}.pdf").write_bytes(b"%PDF-1.4")
+    before = spark.conf.get(jobs.LISTING_KEY)
+    spark.sparkContext.setJobGroup("finding files", "")
+    try:
+        for _ in range(2):
+            jobs.run_file_intake(spark, f"{tmp_path}/root", f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("finding files")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.conf.get(jobs.LISTING_KEY) == before
+    assert sorted(r.path for r in spark.read.parquet(f"{tmp_path}/sink").collect()) == sorted(f"{i}/{i}.pdf" for i in range(40))
+
+
 def test_text_stream_survives_restarts(spark, tmp_path):
     source, sink, ckpt = (str(tmp_path / n) for n in ("source", "sink", "ckpt"))
     rows = [(i, i // 3, i % 3, 1, None, t) for i, t in enumerate([" a ", None, "", "b", "\tc", "d"] * 5)]
