@@ -27,8 +27,9 @@ WINDOW = 2048
 END_OF_TEXT = 1
 # Token ids a task holds before it packs them: 8 million ids of 4 bytes.
 BLOCK_TOKENS = 8_000_000
-# Words whose ids a Python worker remembers, about 50 bytes each, and bytes of text that are tokenised at once.
-KNOWN_WORDS, CHUNK_BYTES = 2_000_000, 4 << 20
+# Words whose ids a Python worker remembers, about 50 bytes each, and bytes of text that are tokenised at once:
+# a byte takes some 50 bytes of memory, which the worker keeps for as long as it lives.
+KNOWN_WORDS, CHUNK_BYTES = 2_000_000, 1 << 20
 
 # Letters before this one are Latin; each is one lower-case letter in its composed form.
 LATIN_END = "\u0250"

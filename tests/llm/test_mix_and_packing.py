@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -130,3 +131,15 @@ def test_pipeline_keeps_one_copy_and_all_clean_documents(spark, tmp_path):
         kept.append(sorted(r.doc_id for r in docs.select("doc_id").collect()))
     assert kept == [list(range(202)), list(range(202)), list(range(200))]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_tokenising_long_batches_takes_little_memory():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        tokens = packing.token_ids(file.read())
+    texts = pa.array(["some words of a text " * 4000] * 100)
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in tokens.encode(texts, packing.END_OF_TEXT)) == 100
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
