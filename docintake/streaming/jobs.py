incremental_file_intake: store arrived files in few Parquet files

Symptom: Each wave stored one tiny Parquet file per reading task, and reading the result back cost more task time than any other stage.
Evidence: Over 0.08 GB the read-back of 9,229 rows took 577 tasks and 19 s of task time; the three streaming stages took 10 to 11 s each.
Fix: The short rows of path, length and format are rebalanced before they are stored, so the number of files follows the amount of data, not the number of tasks.
Effect: at 1 GB of input CPU 624 -> 546 s, shuffle 0.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.42 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2388 -> 1511 s, shuffle 5.36 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 20.58 -> 20.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 821 -> 495 s, shuffle 0.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -122,6 +122,11 @@ def _listed_in_place(spark: SparkSession, root: str) -> Iterator[None]:
 
 
 def run_file_intake(spark: SparkSession, root: str, sink: str, checkpoint: str) -> None:
-    """Record each newly arrived document file once in ``sink``."""
+    """Record each newly arrived document file once in ``sink``.
+
+    A task reads only a few documents and leaves a short row for each, so the
+    rows are brought together before they are stored: ``sink`` then grows by
+    files of a useful size, not by one for every task.
+    """
     with _listed_in_place(spark, root):
-        run_available(file_stream(spark, root), sink, checkpoint)
+        run_available(file_stream(spark, root).hint("rebalance"), sink, checkpoint)

@@ -148,6 +148,26 @@ def test_file_stream_finds_its_files_without_jobs(spark, tmp_path):
     assert sorted(r.path for r in spark.read.parquet(f"{tmp_path}/sink").collect()) == sorted(f"{i}/{i}.pdf" for i in range(40))
 
 
+def test_file_stream_stores_few_files(spark, tmp_path):
+    root, sink = tmp_path / "root", f"{tmp_path}/sink"
+    for wave in range(2):
+        for i in range(40):
+            (root / f"{wave}/{i}").mkdir(parents=True)
+            (root / f"{wave}/{i}/{i}.pdf").write_bytes(b"%PDF-1.4")
+        jobs.run_file_intake(spark, str(root), sink, f"{tmp_path}/checkpoint")
+    stored = spark.read.parquet(sink)
+    assert len(stored.inputFiles()) == 2
+    assert sorted(r.path for r in stored.collect()) == sorted(f"{w}/{i}/{i}.pdf" for w in range(2) for i in range(40))
+
+
+def test_file_stream_of_empty_files_stores_an_empty_table(spark, tmp_path):
+    (tmp_path / "root").mkdir()
+    (tmp_path / "root/zero.pdf").write_bytes(b"")
+    jobs.run_file_intake(spark, f"{tmp_path}/root", f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    stored = spark.read.parquet(f"{tmp_path}/sink")
+    assert stored.columns == ["path", "length", "format"] and stored.count() == 0
+
+
 def test_text_stream_survives_restarts(spark, tmp_path):
     source, sink, ckpt = (str(tmp_path / n) for n in ("source", "sink", "ckpt"))
     rows = [(i, i // 3, i % 3, 1, None, t) for i, t in enumerate([" a ", None, "", "b", "\tc", "d"] * 5)]
